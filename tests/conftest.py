@@ -23,7 +23,8 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[4]", app_name="permway-tests", shuffle_partitions=8,
-                            conf={"spark.driver.memory": "4g"})
+                            conf={"spark.driver.memory": "4g",
+                                  "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="permway-tests-"))
