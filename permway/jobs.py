@@ -258,3 +258,54 @@ def validate_tables(spark: SparkSession, path: str, quarantine: str | None = Non
     integrity.violating_rows(db).write.mode("overwrite").parquet(target)
     return integrity.validate_tables(db)
 
+
+
+def _stream_folders(spark: SparkSession, label: str) -> tuple[str, str]:
+    from permway.session import new_work_dir
+    root = new_work_dir(spark, label)
+    return f"{root}/state", f"{root}/out"
+
+
+def refund_totals_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the refund feed into per-date totals; returns the totals table."""
+    from permway.streaming import feeds, jobs as stream
+    state, out = _stream_folders(spark, "refund-totals")
+    feeds.run_to_end(stream.refund_totals_writer(feeds.feed_stream(spark, path, "ticket_refund"),
+                                                 state, out))
+    return stream.refund_totals(spark, out)
+
+
+def booking_bursts_stream(spark: SparkSession, path: str, min_bookings: int = 5) -> DataFrame:
+    """Stream bookings and keep (account, hour) pairs with ``min_bookings`` or more."""
+    from permway.streaming import feeds, jobs as stream
+    state, out = _stream_folders(spark, "booking-bursts")
+    feeds.run_to_end(stream.booking_bursts_writer(feeds.feed_stream(spark, path, "tickets"),
+                                                  state, out, min_bookings))
+    return stream.booking_bursts(spark, out)
+
+
+def delay_by_station_hour_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream running reports into hourly per-station delay statistics."""
+    from permway.streaming import feeds, jobs as stream
+    state, out = _stream_folders(spark, "delay-hours")
+    feeds.run_to_end(stream.delay_by_station_hour_writer(
+        feeds.feed_stream(spark, path, "live_train_status"), state, out))
+    return stream.delay_by_station_hour(spark, out)
+
+
+def live_status_upsert_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream running reports into the current report per run and station."""
+    from permway.streaming import feeds, jobs as stream
+    state, out = _stream_folders(spark, "live-status")
+    feeds.run_to_end(stream.live_status_upsert_writer(
+        feeds.feed_stream(spark, path, "live_train_status"), state, out))
+    return stream.live_status(spark, out)
+
+
+def booking_stream_ingest(spark: SparkSession, path: str) -> DataFrame:
+    """Stream bookings into bookings and passenger tables; returns the passengers."""
+    from permway.streaming import feeds, jobs as stream
+    state, out = _stream_folders(spark, "booking-ingest")
+    feeds.run_to_end(stream.booking_ingest_writer(feeds.feed_stream(spark, path, "tickets"), state,
+                                                  f"{out}/bookings", f"{out}/passengers"))
+    return stream.ingested_passengers(spark, f"{out}/passengers")
