@@ -309,3 +309,71 @@ def booking_stream_ingest(spark: SparkSession, path: str) -> DataFrame:
     feeds.run_to_end(stream.booking_ingest_writer(feeds.feed_stream(spark, path, "tickets"), state,
                                                   f"{out}/bookings", f"{out}/passengers"))
     return stream.ingested_passengers(spark, f"{out}/passengers")
+
+
+def load_railway_tables(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Load the raw feeds under ``path`` into deduplicated typed tables under ``target``."""
+    from permway.session import new_work_dir
+    from permway.sources.storage import load_railway_tables as load
+    target = target or new_work_dir(spark, "tables")
+    return load(spark, path, target)
+
+
+def write_tables(spark: SparkSession, path: str, target_root: str | None = None) -> DataFrame:
+    """Publish the table set under ``path`` as a new version; returns its manifest."""
+    from permway.session import new_work_dir
+    from permway.sources.storage import write_tables as publish
+    _, manifest = publish(open_tables(spark, path), target_root or new_work_dir(spark, "published"))
+    return manifest
+
+
+def record_refunds(spark: SparkSession, path: str, store: str | None = None,
+                   as_of: str = REPORT_MOMENT) -> DataFrame:
+    """Validate the refund feed against the bookings; append accepted refunds
+    to the refund table and rejected ones, with reasons, to a quarantine table."""
+    from permway.operators import changes
+    from permway.session import new_work_dir
+    from permway.sources.tables import table_path
+    db = open_tables(spark, path)
+    store = store or new_work_dir(spark, "refunds")
+    decisions, accepted = changes.record_refunds(db, db["ticket_refund"], as_of)
+    decisions.write.mode("overwrite").parquet(f"{store}/refund_decisions")
+    done = spark.read.parquet(f"{store}/refund_decisions")
+    accepted.write.mode("append").parquet(table_path(store, "ticket_refund"))
+    done.where("NOT accepted").write.mode("overwrite").parquet(f"{store}/refund_quarantine")
+    return done
+
+
+def transfer_staff(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
+    """Post ticket checkers at the station they check, and write the staff table
+    as a new version; returns staff_id with station, division and zone after it."""
+    from permway.operators import changes
+    from permway.session import new_work_dir
+    from permway.sources.tables import table_path
+    db = open_tables(spark, path)
+    store = store or new_work_dir(spark, "staff")
+    updated, rejected = changes.transfer_staff(db, changes.transfers_from_checker_assignments(db))
+    updated.write.mode("overwrite").parquet(table_path(store, "staff"))
+    rejected.write.mode("overwrite").parquet(f"{store}/transfer_rejects")
+    return (spark.read.parquet(table_path(store, "staff"))
+            .select("staff_id", "station_id", "division_id", "zone_id"))
+
+
+def ingest_booking_feed(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
+    """Accept or reject every booking of the feed, all or nothing per booking;
+    write accepted bookings, payments and passengers, and quarantine the rest."""
+    from permway.operators import changes
+    from permway.session import new_work_dir
+    from permway.sources.tables import table_path
+    db = open_tables(spark, path)
+    store = store or new_work_dir(spark, "bookings")
+    decisions = changes.booking_decisions(db, db["tickets"], db["payment"])
+    decisions.write.mode("overwrite").parquet(f"{store}/booking_decisions")
+    done = spark.read.parquet(f"{store}/booking_decisions")
+    t, p, passengers = changes.accepted_bookings(db["tickets"], db["payment"], done)
+    t.write.mode("overwrite").parquet(table_path(store, "tickets"))
+    p.write.mode("overwrite").parquet(table_path(store, "payment"))
+    passengers.write.mode("overwrite").parquet(f"{store}/passenger.parquet")
+    (db["tickets"].distinct().join(done.where("NOT accepted"), "pnr")
+     .write.mode("overwrite").parquet(f"{store}/booking_quarantine"))
+    return done
