@@ -377,3 +377,21 @@ def ingest_booking_feed(spark: SparkSession, path: str, store: str | None = None
     (db["tickets"].distinct().join(done.where("NOT accepted"), "pnr")
      .write.mode("overwrite").parquet(f"{store}/booking_quarantine"))
     return done
+
+
+def refund_risk_model(spark: SparkSession, path: str, split: str = "2026-04-15 00:00:00") -> DataFrame:
+    """Refund probability for every booking made from ``split`` on."""
+    from permway.operators import models
+    return models.refund_risk_model(open_tables(spark, path), split)
+
+
+def delay_forecast_model(spark: SparkSession, path: str, split: str = "2026-05-01 00:00:00") -> DataFrame:
+    """Forecast delays of runs starting from ``split`` on, per reporting station."""
+    from permway.operators import models
+    return models.delay_forecast_model(open_tables(spark, path), split)
+
+
+def booking_anomaly_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Unsupervised anomaly score per booking account."""
+    from permway.operators import models
+    return models.booking_anomaly_scores(open_tables(spark, path))
