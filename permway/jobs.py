@@ -395,3 +395,11 @@ def booking_anomaly_scores(spark: SparkSession, path: str) -> DataFrame:
     """Unsupervised anomaly score per booking account."""
     from permway.operators import models
     return models.booking_anomaly_scores(open_tables(spark, path))
+
+
+def check_types(spark: SparkSession, path: str) -> DataFrame:
+    """Cast every feed as stored to its declared types and list what does not fit."""
+    from permway.sources.schemas import FEEDS
+    from permway.sources.tables import table_path
+    raw = {name: spark.read.parquet(table_path(path, name)) for name in FEEDS}
+    return integrity.check_types(raw)

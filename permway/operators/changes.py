@@ -125,14 +125,17 @@ def _first_failure(flags: list[tuple[str, Column]]) -> Column:
     return expr
 
 
-def booking_decisions(db: Tables, tickets: DataFrame, payments: DataFrame) -> DataFrame:
+def booking_decisions(db: Tables, tickets: DataFrame, payments: DataFrame,
+                      against_stored: bool = False) -> DataFrame:
     """One row per pnr of the batch: accepted and the first failed rule.
 
     ``db`` supplies the reference tables (accounts, stations, runs, trains);
     ``tickets`` and ``payments`` are the incoming bookings and payments.
     Rules in order: shared_pnr, unknown_user, missing_payment, bad_payment,
     shared_transaction, unknown_station, unknown_run, bad_passenger_count,
-    missing_value, unknown_seat.
+    missing_value, unknown_seat.  With ``against_stored`` the batch is also
+    checked against the stored bookings and payments: pnr_exists and
+    transaction_exists follow shared_pnr.
     """
     rows = tickets.distinct()
     per_pnr = (rows.groupBy("pnr").agg(F.count(F.lit(1)).alias("versions"),
@@ -161,10 +164,21 @@ def booking_decisions(db: Tables, tickets: DataFrame, payments: DataFrame) -> Da
          .join(runs, (per_pnr.schedule_train_id == runs.r_train)
                & (per_pnr.schedule_starting_ts == runs.r_start), "left")
          .join(bad_seat, "pnr", "left"))
+    stored_flags = []
+    if against_stored:
+        old_pnr = db["tickets"].select(F.col("pnr").alias("old_pnr")).distinct()
+        old_txn = (db["payment"].select(F.col("transaction_id").alias("old_txn"))
+                   .unionByName(db["tickets"].select(F.col("transaction_id").alias("old_txn")))
+                   .distinct())
+        j = (j.join(old_pnr, j.pnr == old_pnr.old_pnr, "left")
+             .join(old_txn, j.transaction_id == old_txn.old_txn, "left"))
+        stored_flags = [("pnr_exists", F.col("old_pnr").isNotNull()),
+                        ("transaction_exists", F.col("old_txn").isNotNull())]
     null_field = F.exists("passengers", lambda p: reduce(
         lambda a, b: a | b, [p.isNull()] + [p[f].isNull() for f in PASSENGER_REQUIRED]))
     reason = _first_failure([
         ("shared_pnr", F.col("versions") > 1),
+        *stored_flags,
         ("unknown_user", F.col("known_user").isNull()),
         ("missing_payment", F.col("pay_rows").isNull()),
         ("bad_payment", (F.col("pay_bad") > 0) | (F.col("pay_rows") > 1)),
@@ -178,6 +192,24 @@ def booking_decisions(db: Tables, tickets: DataFrame, payments: DataFrame) -> Da
     return j.select("pnr", reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
+def book_tickets(db: Tables, tickets: DataFrame, payments: DataFrame,
+                 as_of: str | dt.datetime | None = None) -> tuple[Tables, DataFrame]:
+    """Add a batch of bookings, each with its payment and passengers, all or nothing.
+
+    Omitted booking and payment times take ``as_of``.  Every booking is
+    checked against the stored tables and the rest of the batch (see
+    ``booking_decisions``); an accepted booking adds its ticket row (with
+    its passengers) and its payment, a rejected one adds nothing.  Returns
+    the new tables and the decisions.
+    """
+    t = apply_defaults("tickets", tickets, as_of)
+    p = apply_defaults("payment", payments, as_of)
+    decisions = booking_decisions(db, t, p, against_stored=True).checkpoint()
+    new_t, new_p, _ = accepted_bookings(t, p, decisions)
+    return (db.replace(tickets=db["tickets"].unionByName(new_t),
+                       payment=db["payment"].unionByName(new_p)), decisions)
+
+
 def accepted_bookings(tickets: DataFrame, payments: DataFrame, decisions: DataFrame
                       ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Bookings, payments and passengers of accepted bookings only."""

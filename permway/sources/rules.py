@@ -171,3 +171,41 @@ DEFAULTS = {
     "ticket_refund": {"refund_date": CURRENT_DATE},
     "live_train_status": {"delay_minutes": 0, "reported_time": CURRENT_TIMESTAMP},
 }
+
+# Order in which a multi-table batch is appended: parents before children.
+PARENT_ORDER = ["station", "route", "locomotive", "train", "staff", "maintenance_record",
+                "registered_user", "train_schedule", "payment", "tickets", "ticket_refund",
+                "live_train_status"]
+
+# Deleting a parent row deletes these child rows: (parent, child, child columns, parent columns).
+# Stops, coaches, passengers and role details live inside their parent row and go with it;
+# a deleted employee is also removed from maintenance crew lists.
+DELETE_CASCADES = [
+    ("train", "maintenance_record", ["train_id"], ["train_id"]),
+    ("train", "train_schedule", ["train_id"], ["train_id"]),
+    ("train_schedule", "live_train_status", ["schedule_train_id", "schedule_starting_ts"],
+     ["train_id", "starting_ts"]),
+    ("tickets", "ticket_refund", ["pnr"], ["pnr"]),
+]
+
+# Changing a key value carries it into these columns: (key, owning table, key column, child
+# table, child column).  Divisions and zones are keyed inside the station list, sheds inside
+# the locomotive list.
+UPDATE_CASCADES = [
+    ("route", "route", "route_id", "train", "route_id"),
+    ("locomotive", "locomotive", "loco_id", "train", "loco_id"),
+    ("train", "train", "train_id", "maintenance_record", "train_id"),
+    ("division", "station", "division_id", "locomotive", "shed_division_id"),
+    ("shed", "locomotive", "shed_id", "locomotive", "shed_id"),
+]
+
+# Where each rekeyable key lives: key name to (table, column).
+KEY_HOMES = {
+    "station": ("station", "station_id"), "route": ("route", "route_id"),
+    "train": ("train", "train_id"), "locomotive": ("locomotive", "loco_id"),
+    "staff": ("staff", "staff_id"), "maintenance_record": ("maintenance_record", "maintenance_id"),
+    "registered_user": ("registered_user", "user_id"), "payment": ("payment", "transaction_id"),
+    "tickets": ("tickets", "pnr"), "ticket_refund": ("ticket_refund", "refund_id"),
+    "division": ("station", "division_id"), "zone": ("station", "zone_id"),
+    "shed": ("locomotive", "shed_id"),
+}
