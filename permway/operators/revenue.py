@@ -142,8 +142,7 @@ def _paid_bookings(db: Tables, key: F.Column, key_name: str) -> DataFrame:
     joined rows) and joined_rows.
     """
     pay = frames.payments(db).select("transaction_id", "amount", key.alias(key_name))
-    book = (db["tickets"].select("transaction_id", "pnr", "user_id")
-            .dropDuplicates(["transaction_id", "pnr"]))
+    book = db["tickets"].select("transaction_id", "pnr", "user_id").distinct()
     joined = pay.join(book, "transaction_id", "left")
     per_txn = (joined.groupBy(key_name, "transaction_id")
                .agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("rows")))

@@ -22,10 +22,16 @@ REPORT_KEY = ["schedule_train_id", "schedule_starting_ts", "station_id"]
 
 
 def distinct_rows(db: Tables, name: str, cols: list[str] | None = None) -> DataFrame:
+    """One row per key of a feed whose rows sharing a key are copies.
+
+    Because copies agree in every column, the distinct projected rows are
+    exactly one per key; a hash aggregate on them drops copies map-side,
+    where keeping the first of each key's other columns would force a sort.
+    """
     df = db[name]
     if cols is not None:
-        df = df.select(*cols)
-    return df.dropDuplicates(list(COPY_KEYS[name]))
+        df = df.select(*dict.fromkeys([*COPY_KEYS[name], *cols]))
+    return df.distinct()
 
 
 def bookings(db: Tables, cols: list[str] | None = None) -> DataFrame:
@@ -66,8 +72,7 @@ def sales(db: Tables, booking_cols: list[str], payment_cols: list[str] = ("amoun
     same partitioning.
     """
     cols = list(dict.fromkeys(["transaction_id", "pnr", *booking_cols]))
-    b = (db["tickets"].select(*cols).repartition("transaction_id")
-         .dropDuplicates(["transaction_id", "pnr"]))
+    b = db["tickets"].select(*cols).repartition("transaction_id").distinct()
     p = payments(db, ["transaction_id", *payment_cols])
     return b.join(p, "transaction_id")
 
