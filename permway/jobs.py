@@ -403,3 +403,7 @@ def check_types(spark: SparkSession, path: str) -> DataFrame:
     from permway.sources.tables import table_path
     raw = {name: spark.read.parquet(table_path(path, name)) for name in FEEDS}
     return integrity.check_types(raw)
+
+
+def segment_passenger_load(spark: SparkSession, path: str) -> DataFrame:
+    return network.segment_passenger_load(open_tables(spark, path))

@@ -18,6 +18,7 @@ from permway.operators.capacity import GENERATE_SEATS_SQL, generate_seats
 from permway.operators.integrity import apply_defaults
 from permway.plans import frames
 from permway.plans.frames import Tables
+from permway.session import work_root
 
 REFUND_REASONS = ("shared_refund_id", "unknown_pnr", "negative_amount")
 
@@ -138,9 +139,8 @@ def booking_decisions(db: Tables, tickets: DataFrame, payments: DataFrame,
     transaction_exists follow shared_pnr.
     """
     rows = tickets.distinct()
-    per_pnr = (rows.groupBy("pnr").agg(F.count(F.lit(1)).alias("versions"),
-                                       F.first(F.struct(*tickets.columns)).alias("t"))
-               .select("versions", "t.*"))
+    versions = rows.groupBy("pnr").agg(F.count(F.lit(1)).alias("versions"))
+    per_pnr = rows.join(versions, "pnr")
     pay = (payments.distinct().groupBy("transaction_id")
            .agg(F.count(F.lit(1)).alias("pay_rows"),
                 F.count_if((F.col("amount") < 0) | F.col("payment_time").isNull()).alias("pay_bad")))
@@ -189,7 +189,8 @@ def booking_decisions(db: Tables, tickets: DataFrame, payments: DataFrame,
         ("missing_value", F.col("booking_ts").isNull() | F.coalesce(null_field, F.lit(False))),
         ("unknown_seat", F.col("seat_bad").isNotNull()),
     ])
-    return j.select("pnr", reason.isNull().alias("accepted"), reason.alias("reason"))
+    # A pnr with two versions fails shared_pnr on every row, so one decision remains per pnr.
+    return j.select("pnr", reason.isNull().alias("accepted"), reason.alias("reason")).distinct()
 
 
 def book_tickets(db: Tables, tickets: DataFrame, payments: DataFrame,
@@ -202,6 +203,7 @@ def book_tickets(db: Tables, tickets: DataFrame, payments: DataFrame,
     its passengers) and its payment, a rejected one adds nothing.  Returns
     the new tables and the decisions.
     """
+    work_root(tickets.sparkSession)
     t = apply_defaults("tickets", tickets, as_of)
     p = apply_defaults("payment", payments, as_of)
     decisions = booking_decisions(db, t, p, against_stored=True).checkpoint()

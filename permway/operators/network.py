@@ -229,3 +229,69 @@ SELECT DISTINCT r.station_id, t.train_id, t.train_name, r.route_name
 FROM (SELECT route_id, route_name, unnest(stops).station_id AS station_id FROM route) r
 JOIN station s ON s.station_id = r.station_id JOIN train t ON t.route_id = r.route_id
 """
+
+
+def _route_segments(db: Tables) -> DataFrame:
+    """Consecutive stop pairs of each route, built inside each route row."""
+    ordered = F.array_sort(F.filter(F.transform("stops", lambda s: F.struct(
+        s["visiting_order"].alias("o"), s["station_id"].alias("s"))),
+        lambda x: x["o"].isNotNull() & x["s"].isNotNull()))
+    r = db["route"].select("route_id", ordered.alias("st")).where(F.size("st") >= 2)
+    pair = F.transform(F.sequence(F.lit(1), F.size("st") - 1), lambda i: F.struct(
+        F.col("st")[i - 1]["o"].alias("segment_order"), F.col("st")[i - 1]["s"].alias("from_station_id"),
+        F.col("st")[i]["s"].alias("to_station_id")))
+    return r.select("route_id", F.explode(pair).alias("g")).select("route_id", "g.*")
+
+
+def segment_passenger_load(db: Tables) -> DataFrame:
+    """Passengers on every consecutive stop pair of every run.
+
+    Each booking's leg runs from its boarding stop to its destination stop on
+    the run's own route (bookings whose stations are not on that route in
+    that order are left out).  Passengers are summed per distinct leg of a
+    run first, and each leg is then spread over the stop pairs it covers,
+    so the work grows with total leg length, never with pairs of bookings.
+    Output: train_id, starting_ts, segment_order (visiting order of the
+    segment's first stop), from_station_id, to_station_id, bookings,
+    passengers; segments nobody travels on are absent.
+    """
+    b = frames.bookings(db, ["pnr", "schedule_train_id", "schedule_starting_ts", "boarding_station",
+                             "destination_station", "passenger_count"])
+    r = frames.runs(db, ["train_id", "starting_ts", "route_id"])
+    st = frames.stops(db, ["route_id"]).select("route_id", "station_id", "visiting_order")
+    board = st.select("route_id", F.col("station_id").alias("boarding_station"),
+                      F.col("visiting_order").alias("board_order"))
+    dest = st.select("route_id", F.col("station_id").alias("destination_station"),
+                     F.col("visiting_order").alias("dest_order"))
+    legs = (b.join(r, (b.schedule_train_id == r.train_id) & (b.schedule_starting_ts == r.starting_ts))
+            .join(board, ["route_id", "boarding_station"]).join(dest, ["route_id", "destination_station"])
+            .where(F.col("dest_order") > F.col("board_order"))
+            .groupBy("train_id", "starting_ts", "route_id", "board_order", "dest_order")
+            .agg(F.count(F.lit(1)).alias("bookings"), F.sum("passenger_count").alias("passengers")))
+    spread = legs.select("train_id", "starting_ts", "route_id", "bookings", "passengers",
+                         F.explode(F.sequence("board_order", F.col("dest_order") - 1))
+                         .alias("segment_order"))
+    return (spread.join(_route_segments(db), ["route_id", "segment_order"])
+            .groupBy("train_id", "starting_ts", "segment_order", "from_station_id", "to_station_id")
+            .agg(F.sum("bookings").alias("bookings"), F.sum("passengers").alias("passengers")))
+
+
+SEGMENT_PASSENGER_LOAD_SQL = """
+WITH b AS (SELECT DISTINCT * FROM tickets),
+r AS (SELECT DISTINCT train_id, starting_ts, route_id FROM train_schedule),
+st AS (SELECT route_id, s.station_id AS station_id, s.visiting_order AS o
+       FROM (SELECT route_id, unnest(stops) AS s FROM route)),
+seg AS (SELECT * FROM (SELECT route_id, station_id AS from_station_id, o AS from_order,
+               lead(station_id) OVER (PARTITION BY route_id ORDER BY o) AS to_station_id,
+               lead(o) OVER (PARTITION BY route_id ORDER BY o) AS to_order
+        FROM st WHERE station_id IS NOT NULL AND o IS NOT NULL) WHERE to_station_id IS NOT NULL),
+legs AS (SELECT r.train_id, r.starting_ts, r.route_id, sb.o AS bo, sd.o AS eo, b.passenger_count
+         FROM b JOIN r ON r.train_id = b.schedule_train_id AND r.starting_ts = b.schedule_starting_ts
+         JOIN st sb ON sb.route_id = r.route_id AND sb.station_id = b.boarding_station
+         JOIN st sd ON sd.route_id = r.route_id AND sd.station_id = b.destination_station
+         WHERE sd.o > sb.o)
+SELECT l.train_id, l.starting_ts, s.from_order AS segment_order, s.from_station_id, s.to_station_id,
+       count(*)::BIGINT AS bookings, sum(l.passenger_count)::BIGINT AS passengers
+FROM legs l JOIN seg s ON s.route_id = l.route_id AND s.from_order >= l.bo AND s.to_order <= l.eo
+GROUP BY ALL
+"""

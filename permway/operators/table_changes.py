@@ -20,6 +20,7 @@ from permway.operators.integrity import _not_null_flags, _range_flags, apply_def
 from permway.sources import rules
 from permway.sources.schemas import SCHEMAS
 from permway.sources.tables import Tables
+from permway.session import work_root
 
 REJECT_COLUMNS = ["table_name", "rule", "target", "row_key"]
 
@@ -104,6 +105,7 @@ def append_rows(db: Tables, batches: Mapping[str, DataFrame], as_of: str | dt.da
     current = dict(db.items()) if hasattr(db, "items") else {n: db[n] for n in db}
     rejects = []
     spark = next(iter(batches.values())).sparkSession
+    work_root(spark)
     for table in rules.PARENT_ORDER:
         if table not in batches:
             continue
@@ -132,6 +134,7 @@ def delete_rows(db: Tables, table: str, keys: DataFrame) -> tuple[Tables, DataFr
     Returns (tables, blockers as table_name, rule 'blocked_by', target
     reference, row_key).
     """
+    work_root(keys.sparkSession)
     deleted: dict[str, DataFrame] = {table: keys.select(*rules.PRIMARY_KEYS[table]).distinct()}
     queue = [table]
     while queue:
@@ -204,6 +207,7 @@ def detach_children(db: Tables, parent_kind: str, keys: DataFrame) -> tuple[Tabl
     not be NULL, so referring trains block the change instead.  Returns
     (tables, blockers); with blockers the tables come back unchanged.
     """
+    work_root(keys.sparkSession)
     child, cols, key_col, nullable = SET_NULL_TARGETS[parent_kind]
     gone = keys.select(F.col(keys.columns[0]).alias("_gone")).distinct()
     df = db[child]
@@ -231,6 +235,7 @@ def rekey(db: Tables, key: str, mapping: DataFrame) -> tuple[Tables, DataFrame]:
     home_table, home_col = rules.KEY_HOMES[key]
     m = mapping.select(F.col("old").alias("_old"), F.col("new").alias("_new")).distinct()
     spark = mapping.sparkSession
+    work_root(spark)
     problems = []
     doubled = m.groupBy("_old").count().where("count > 1").select("_old")
     problems.append(doubled.select(F.lit(home_table).alias("table_name"),
