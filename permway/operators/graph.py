@@ -8,6 +8,8 @@ executor only recomputes the current round.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +34,15 @@ def station_reachability(db: Tables, max_rounds: int = 1000) -> DataFrame:
     route, and emits the later stops not reached before.
     """
     work_root(db["route"].sparkSession)
-    stops = _stops(db)
+    stops = _stops(db).checkpoint()
     stations = stops.select("station_id").distinct()
-    frontier = stations.select(F.col("station_id").alias("origin"), "station_id")
-    reached = frontier.withColumn("trips", F.lit(0)).checkpoint()
-    frontier = reached.select("origin", "station_id")
+    frontier = stations.select(F.col("station_id").alias("origin"), "station_id").checkpoint()
+    # Each level is checkpointed once when found; reached is their union, never rewritten.
+    levels = [frontier.withColumn("trips", F.lit(0))]
     level = 0
     while level < max_rounds:
         level += 1
+        reached = reduce(DataFrame.unionByName, levels)
         boarding = (frontier.join(stops, "station_id")
                     .groupBy("origin", "route_id").agg(F.min("visiting_order").alias("board")))
         later = (boarding.join(stops.withColumnRenamed("visiting_order", "order"), "route_id")
@@ -47,8 +50,9 @@ def station_reachability(db: Tables, max_rounds: int = 1000) -> DataFrame:
         new = later.join(reached, ["origin", "station_id"], "left_anti").checkpoint()
         if new.isEmpty():
             break
-        reached = reached.unionByName(new.withColumn("trips", F.lit(level))).checkpoint()
+        levels.append(new.withColumn("trips", F.lit(level)))
         frontier = new
+    reached = reduce(DataFrame.unionByName, levels)
     return (reached.where(F.col("origin") != F.col("station_id"))
             .select(F.col("origin").alias("from_station_id"),
                     F.col("station_id").alias("to_station_id"),
