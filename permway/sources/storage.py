@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,19 @@ MANIFEST_SCHEMA = StructType([StructField("table_name", StringType()),
                               StructField("rows_written", LongType())])
 
 
+def _run_together(writes: Iterable[Callable[[], None]], parallel: int = 4) -> None:
+    """Run independent table writes as concurrent Spark jobs.
+
+    Each write is its own job; submitting a few at once lets small tables
+    share the executors instead of idling them one table at a time.  The
+    first failure is raised once every write has ended.
+    """
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(w) for w in writes]
+    for f in futures:
+        f.result()
+
+
 def schema_mismatches(spark: SparkSession, root: str, name: str) -> list[str]:
     """Columns of a stored feed whose type differs from the declared one."""
     stored = spark.read.parquet(table_path(root, name)).schema
@@ -51,9 +65,8 @@ def load_railway_tables(spark: SparkSession, source: str, target: str) -> DataFr
     problems = [p for n in FEEDS for p in schema_mismatches(spark, source, n)]
     if problems:
         raise ValueError("feeds do not fit their declared types: " + "; ".join(problems))
-    for name in FEEDS:
-        read_feed(spark, source, name).distinct().write.mode("overwrite").parquet(
-            table_path(target, name))
+    _run_together(lambda n=name: read_feed(spark, source, n).distinct().write.mode("overwrite")
+                  .parquet(table_path(target, n)) for name in FEEDS)
     read = _counts(spark, source, "rows_read").withColumn("rows_written", F.lit(0).cast("bigint"))
     written = _counts(spark, target, "rows_written").withColumn("rows_read", F.lit(0).cast("bigint"))
     return (read.unionByName(written).groupBy("table_name")
@@ -70,8 +83,8 @@ def write_tables(tables: Mapping[str, DataFrame], target_root: str) -> tuple[str
     """
     spark = next(iter(tables.values())).sparkSession
     version = f"{target_root.rstrip('/')}/v-{uuid.uuid4().hex}"
-    for name in FEEDS:
-        tables[name].write.mode("errorifexists").parquet(table_path(version, name))
+    _run_together(lambda n=name: tables[n].write.mode("errorifexists").parquet(table_path(version, n))
+                  for name in FEEDS)
     counts = reduce(lambda a, b: a.unionByName(b), [
         spark.read.parquet(table_path(version, n)).agg(F.count(F.lit(1)).alias("rows_written"))
         .select(F.lit(n).alias("table_name"), "rows_written") for n in FEEDS])
