@@ -364,6 +364,7 @@ def ingest_booking_feed(spark: SparkSession, path: str, store: str | None = None
     write accepted bookings, payments and passengers, and quarantine the rest."""
     from permway.operators import changes
     from permway.session import new_work_dir
+    from permway.sources.storage import run_together
     from permway.sources.tables import table_path
     db = open_tables(spark, path)
     store = store or new_work_dir(spark, "bookings")
@@ -371,11 +372,10 @@ def ingest_booking_feed(spark: SparkSession, path: str, store: str | None = None
     decisions.write.mode("overwrite").parquet(f"{store}/booking_decisions")
     done = spark.read.parquet(f"{store}/booking_decisions")
     t, p, passengers = changes.accepted_bookings(db["tickets"], db["payment"], done)
-    t.write.mode("overwrite").parquet(table_path(store, "tickets"))
-    p.write.mode("overwrite").parquet(table_path(store, "payment"))
-    passengers.write.mode("overwrite").parquet(f"{store}/passenger.parquet")
-    (db["tickets"].distinct().join(done.where("NOT accepted"), "pnr")
-     .write.mode("overwrite").parquet(f"{store}/booking_quarantine"))
+    rejected = db["tickets"].distinct().join(done.where("NOT accepted"), "pnr")
+    outputs = {table_path(store, "tickets"): t, table_path(store, "payment"): p,
+               f"{store}/passenger.parquet": passengers, f"{store}/booking_quarantine": rejected}
+    run_together(lambda d=df, o=out: d.write.mode("overwrite").parquet(o) for out, df in outputs.items())
     return done
 
 

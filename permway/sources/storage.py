@@ -19,7 +19,7 @@ MANIFEST_SCHEMA = StructType([StructField("table_name", StringType()),
                               StructField("rows_written", LongType())])
 
 
-def _run_together(writes: Iterable[Callable[[], None]], parallel: int = 4) -> None:
+def run_together(writes: Iterable[Callable[[], None]], parallel: int = 4) -> None:
     """Run independent table writes as concurrent Spark jobs.
 
     Each write is its own job; submitting a few at once lets small tables
@@ -65,7 +65,7 @@ def load_railway_tables(spark: SparkSession, source: str, target: str) -> DataFr
     problems = [p for n in FEEDS for p in schema_mismatches(spark, source, n)]
     if problems:
         raise ValueError("feeds do not fit their declared types: " + "; ".join(problems))
-    _run_together(lambda n=name: read_feed(spark, source, n).distinct().write.mode("overwrite")
+    run_together(lambda n=name: read_feed(spark, source, n).distinct().write.mode("overwrite")
                   .parquet(table_path(target, n)) for name in FEEDS)
     read = _counts(spark, source, "rows_read").withColumn("rows_written", F.lit(0).cast("bigint"))
     written = _counts(spark, target, "rows_written").withColumn("rows_read", F.lit(0).cast("bigint"))
@@ -83,7 +83,7 @@ def write_tables(tables: Mapping[str, DataFrame], target_root: str) -> tuple[str
     """
     spark = next(iter(tables.values())).sparkSession
     version = f"{target_root.rstrip('/')}/v-{uuid.uuid4().hex}"
-    _run_together(lambda n=name: tables[n].write.mode("errorifexists").parquet(table_path(version, n))
+    run_together(lambda n=name: tables[n].write.mode("errorifexists").parquet(table_path(version, n))
                   for name in FEEDS)
     counts = reduce(lambda a, b: a.unionByName(b), [
         spark.read.parquet(table_path(version, n)).agg(F.count(F.lit(1)).alias("rows_written"))
