@@ -333,14 +333,16 @@ def record_refunds(spark: SparkSession, path: str, store: str | None = None,
     to the refund table and rejected ones, with reasons, to a quarantine table."""
     from permway.operators import changes
     from permway.session import new_work_dir
+    from permway.sources.storage import run_together
     from permway.sources.tables import table_path
     db = open_tables(spark, path)
     store = store or new_work_dir(spark, "refunds")
     decisions, accepted = changes.record_refunds(db, db["ticket_refund"], as_of)
     decisions.write.mode("overwrite").parquet(f"{store}/refund_decisions")
     done = spark.read.parquet(f"{store}/refund_decisions")
-    accepted.write.mode("append").parquet(table_path(store, "ticket_refund"))
-    done.where("NOT accepted").write.mode("overwrite").parquet(f"{store}/refund_quarantine")
+    run_together([lambda: accepted.write.mode("append").parquet(table_path(store, "ticket_refund")),
+                  lambda: done.where("NOT accepted").write.mode("overwrite")
+                  .parquet(f"{store}/refund_quarantine")])
     return done
 
 
@@ -349,12 +351,13 @@ def transfer_staff(spark: SparkSession, path: str, store: str | None = None) ->
     as a new version; returns staff_id with station, division and zone after it."""
     from permway.operators import changes
     from permway.session import new_work_dir
+    from permway.sources.storage import run_together
     from permway.sources.tables import table_path
     db = open_tables(spark, path)
     store = store or new_work_dir(spark, "staff")
     updated, rejected = changes.transfer_staff(db, changes.transfers_from_checker_assignments(db))
-    updated.write.mode("overwrite").parquet(table_path(store, "staff"))
-    rejected.write.mode("overwrite").parquet(f"{store}/transfer_rejects")
+    run_together([lambda: updated.write.mode("overwrite").parquet(table_path(store, "staff")),
+                  lambda: rejected.write.mode("overwrite").parquet(f"{store}/transfer_rejects")])
     return (spark.read.parquet(table_path(store, "staff"))
             .select("staff_id", "station_id", "division_id", "zone_id"))
 
