@@ -8,7 +8,6 @@ uniquely named subfolder is taken for every run.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,17 +44,12 @@ def build_session(master: str | None = None, app_name: str = "permway",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job outputs: the session's checkpoint folder.
 
-    When the session names none, a local folder is made and registered, which
-    is only sound in local mode; on a cluster the setting must be given.
+    When the session names none, a folder under its warehouse is used, which
+    executors share as well, and registered for checkpoints.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a shared folder before running jobs")
-        root = tempfile.mkdtemp(prefix="permway-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/permway-work"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
