@@ -35,7 +35,7 @@ def _class(kind: str) -> str:
 @lru_cache(maxsize=1)
 def word_pattern() -> re.Pattern:
     """Contractions, letters, numbers and other marks, each with a leading space; then white space."""
-    letter, number, letter, number, space = _class("L"), _class("N"), r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+    letter, number, space = _class("L"), _class("N"), r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
     return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+|[{space}]+(?![^{space}])|[{space}]+")
 
 
