@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Words that a process remembers.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 250_000
 
 
 def _class(kind: str) -> str:

@@ -20,7 +20,7 @@ BUCKETS = 1 << 16
 UNDETERMINED = "und"
 #: Neighbouring trigrams repeat each other's evidence: a text of any length weighs as this many at most.
 EVIDENCE = 60.0
-_SLICE = 2_000_000
+_SLICE = 500_000
 
 
 @lru_cache(maxsize=1)
