@@ -76,13 +76,13 @@ def encode(text: str | None, path: str) -> np.ndarray:
     """
     tokenizer, known = _tokenizer(path)
     chunks = (text or "").encode("utf-8", "replace").lower().split()
-    if new := list({c for c in chunks if c not in known}):
+    if new := list(set(chunks) - known.keys()):
         if len(known) > _CACHED:
             known.clear()
             new = list(set(chunks))
         for c, e in zip(new, tokenizer.encode_batch_fast([c.decode() for c in new], add_special_tokens=False)):
             known[c] = np.array(e.ids, dtype=np.uint32).tobytes()
-    return np.frombuffer(b"".join([known[c] for c in chunks]), dtype=np.uint32)
+    return np.frombuffer(b"".join(map(known.__getitem__, chunks)), dtype=np.uint32)
 
 
 def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2, files: int | None = None) -> None:
