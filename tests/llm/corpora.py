@@ -20,6 +20,5 @@ def documents(spark):
     return make
 
 
-
-
+#: Texts that are null, empty, blank, one word, repeated and very long.
 ODD = [(1, None), (2, ""), (3, " \n"), (4, "a"), (5, "same text here again now"), (6, "same text here again now"), (7, "word " * 30_000)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from permway.llm import decontamination, warc_fixity
-from tests.llm.conftest import ODD
+from corpora import ODD, documents
 
 QUESTION = "A farmer named Alice sells 12 apples and 30 pears at the market for 5 dollars each day of the week"
 

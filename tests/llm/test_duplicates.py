@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from permway.llm import simhash
 from permway.llm.components import components
 from permway.llm.weighted_sampling import fingerprint, likeness, samples
-from tests.llm.conftest import ODD
+from corpora import ODD, documents
 
 
 def test_every_pair_within_four_bits_shares_a_key():

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from permway.llm import language_id, toxicity
-from tests.llm.conftest import ODD
+from corpora import ODD, documents
 
 WORDS = {"en": "the and house water think would street other morning people".split(),
          "de": "der und haus wasser denken würde straße andere morgen leute".split()}

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from permway.llm import backoff_lm, byte_bpe, token_counts, token_files
-from tests.llm.conftest import ODD
+from corpora import ODD, documents
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken")
