@@ -330,16 +330,21 @@ def write_tables(spark: SparkSession, path: str, target_root: str | None = None)
 def record_refunds(spark: SparkSession, path: str, store: str | None = None,
                    as_of: str = REPORT_MOMENT) -> DataFrame:
     """Validate the refund feed against the bookings; append accepted refunds
-    to the refund table and rejected ones, with reasons, to a quarantine table."""
+    to the refund table and rejected ones, with reasons, to a quarantine table.
+    Refunds that the table holds already aren't added again."""
     from permway.operators import changes
     from permway.session import new_work_dir
     from permway.sources.storage import run_together
     from permway.sources.tables import table_path
+    from permway.streaming.feeds import folder_exists
     db = open_tables(spark, path)
     store = store or new_work_dir(spark, "refunds")
     decisions, accepted = changes.record_refunds(db, db["ticket_refund"], as_of)
     decisions.write.mode("overwrite").parquet(f"{store}/refund_decisions")
     done = spark.read.parquet(f"{store}/refund_decisions")
+    if folder_exists(spark, table_path(store, "ticket_refund")):
+        stored = spark.read.parquet(table_path(store, "ticket_refund")).select("refund_id").distinct()
+        accepted = accepted.join(stored, "refund_id", "left_anti").select(*accepted.columns)
     run_together([lambda: accepted.write.mode("append").parquet(table_path(store, "ticket_refund")),
                   lambda: done.where("NOT accepted").write.mode("overwrite")
                   .parquet(f"{store}/refund_quarantine")])

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permway.operators.capacity import GENERATE_SEATS_SQL, generate_seats
-from permway.operators.integrity import apply_defaults
+from permway.operators.integrity import apply_defaults, form_flags
 from permway.plans import frames
 from permway.plans.frames import Tables
 from permway.session import work_root
@@ -135,10 +135,15 @@ def booking_decisions(db: Tables, tickets: DataFrame, payments: DataFrame,
     Rules in order: shared_pnr, unknown_user, missing_payment, bad_payment,
     shared_transaction, unknown_station, unknown_run, bad_passenger_count,
     missing_value, unknown_seat.  With ``against_stored`` the batch is also
-    checked against the stored bookings and payments: pnr_exists and
-    transaction_exists follow shared_pnr.
+    checked against the stored bookings and payments and for its form:
+    pnr_exists, transaction_exists, too_long (a string beyond its declared
+    length) and repeated_passenger follow shared_pnr.
     """
     rows = tickets.distinct()
+    if against_stored:
+        form = form_flags("tickets")
+        rows = rows.withColumns({f"_{kind}": reduce(lambda a, b: a | b, [c for rule, _, c in form if rule == kind])
+                                 for kind in ("too_long", "primary_key")})
     versions = rows.groupBy("pnr").agg(F.count(F.lit(1)).alias("versions"))
     per_pnr = rows.join(versions, "pnr")
     pay = (payments.distinct().groupBy("transaction_id")
@@ -173,7 +178,8 @@ def booking_decisions(db: Tables, tickets: DataFrame, payments: DataFrame,
         j = (j.join(old_pnr, j.pnr == old_pnr.old_pnr, "left")
              .join(old_txn, j.transaction_id == old_txn.old_txn, "left"))
         stored_flags = [("pnr_exists", F.col("old_pnr").isNotNull()),
-                        ("transaction_exists", F.col("old_txn").isNotNull())]
+                        ("transaction_exists", F.col("old_txn").isNotNull()),
+                        ("too_long", F.col("_too_long")), ("repeated_passenger", F.col("_primary_key"))]
     null_field = F.exists("passengers", lambda p: reduce(
         lambda a, b: a | b, [p.isNull()] + [p[f].isNull() for f in PASSENGER_REQUIRED]))
     reason = _first_failure([

@@ -24,7 +24,7 @@ def _stops(db: Tables) -> DataFrame:
             .distinct())
 
 
-def station_reachability(db: Tables, max_rounds: int = 1000) -> DataFrame:
+def station_reachability(db: Tables) -> DataFrame:
     """Fewest rides between every ordered pair of stations on the route network.
 
     A ride goes from a stop to any later stop of the same route.  Breadth
@@ -40,7 +40,7 @@ def station_reachability(db: Tables, max_rounds: int = 1000) -> DataFrame:
     # Each level is checkpointed once when found; reached is their union, never rewritten.
     levels = [frontier.withColumn("trips", F.lit(0))]
     level = 0
-    while level < max_rounds:
+    while True:
         level += 1
         reached = reduce(DataFrame.unionByName, levels)
         boarding = (frontier.join(stops, "station_id")
@@ -73,7 +73,7 @@ def _links(db: Tables) -> DataFrame:
             .unionByName(pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))).distinct())
 
 
-def network_components(db: Tables, max_rounds: int = 1000) -> DataFrame:
+def network_components(db: Tables) -> DataFrame:
     """Connected parts of the network; each named by its smallest station_id.
 
     Minimum-label propagation with pointer jumping: every round a node takes
@@ -87,7 +87,7 @@ def network_components(db: Tables, max_rounds: int = 1000) -> DataFrame:
              .where(F.col("station_id").isNotNull()).distinct())
     labels = nodes.select(F.col("station_id").alias("node"), F.col("station_id").alias("label"))
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         pushed = (links.join(labels.withColumnRenamed("node", "u"), "u")
                   .select(F.col("v").alias("node"), "label"))
         hooked = labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label"))

@@ -7,6 +7,8 @@ into one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,8 @@ from permway.plans.frames import Tables
 HLL_LG_K = 16
 # Quantile accuracy of percentile_approx: rank error at most n / 10000.
 PERCENTILE_ACCURACY = 10000
-# Frequent-items sketch: items tracked, and items returned per sketch.
+# Frequent-items sketch: items tracked at least.
 TOP_K_TRACKED = 32768
-TOP_K_RETURNED = 256
 
 
 def approx_daily_unique_bookers(db: Tables) -> DataFrame:
@@ -51,14 +52,16 @@ def approx_delay_percentiles(db: Tables) -> DataFrame:
 def approx_top_boarding_stations(db: Tables, share: float = 0.01) -> DataFrame:
     """Boarding stations holding at least ``share`` of all bookings, with estimated counts.
 
-    A frequent-items sketch per partition is merged into one; its count
-    error is at most 3.5 N / TOP_K_TRACKED.  Stations are kept when the
+    A frequent-items sketch per partition is merged into one.  It tracks
+    enough items to keep its count error, 3.5 N over their number, within 5%
+    of the threshold, and returns as many as can reach 90% of it.  Stations are kept when the
     estimate reaches 95% of the threshold, which admits every station at
     the threshold and none below 90% of it.
     """
     b = frames.bookings(db, ["pnr", "boarding_station"])
+    tracked, returned = max(TOP_K_TRACKED, math.ceil(70 / share)), math.ceil(1 / (0.9 * share)) + 1
     total = b.agg(F.count(F.lit(1))).scalar()
-    top = b.agg(F.expr(f"approx_top_k(boarding_station, {TOP_K_RETURNED}, {TOP_K_TRACKED})")
+    top = b.agg(F.expr(f"approx_top_k(boarding_station, {returned}, {tracked})")
                 .alias("top"))
     return (top.select(F.explode("top").alias("t"))
             .select(F.col("t.item").alias("boarding_station"),

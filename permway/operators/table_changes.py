@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permway.operators.capacity import generate_seats
-from permway.operators.integrity import _not_null_flags, _range_flags, apply_defaults
+from permway.operators.integrity import _not_null_flags, _range_flags, apply_defaults, form_flags
 from permway.sources import rules
 from permway.sources.schemas import SCHEMAS
 from permway.sources.tables import Tables
@@ -58,6 +58,7 @@ def _batch_rejects(db: Mapping[str, DataFrame], table: str, rows: DataFrame) ->
     found = []
     flags = [("not_null", n, c) for n, c in _not_null_flags(table, rows.drop("_rid"))]
     flags += [("range", n, c) for n, c in _range_flags(table, rows.drop("_rid"))]
+    flags += form_flags(table)
     for rule, name, cond in flags:
         found.append(rows.where(cond).select("_rid", F.lit(rule).alias("rule"), F.lit(name).alias("target")))
     pk = rules.PRIMARY_KEYS[table]
@@ -230,14 +231,16 @@ def rekey(db: Tables, key: str, mapping: DataFrame) -> tuple[Tables, DataFrame]:
     The new values replace the old ones in the key's own table and along the
     model's cascading references.  Refused, with blockers, when any other
     reference holds an old value, when a new value already exists, or when
-    an old value maps to two new ones.
+    an old value maps to two new ones or two old values to one.
     """
     home_table, home_col = rules.KEY_HOMES[key]
     m = mapping.select(F.col("old").alias("_old"), F.col("new").alias("_new")).distinct()
     spark = mapping.sparkSession
     work_root(spark)
     problems = []
-    doubled = m.groupBy("_old").count().where("count > 1").select("_old")
+    m = m.where("_old IS NOT NULL")
+    doubled = m.groupBy("_old").count().where("count > 1").select("_old").union(
+        m.join(m.groupBy("_new").count().where("count > 1"), "_new", "left_semi").select("_old")).distinct()
     problems.append(doubled.select(F.lit(home_table).alias("table_name"),
                                    F.lit("conflicting_mapping").alias("rule"),
                                    F.lit(home_col).alias("target"),
@@ -252,12 +255,14 @@ def rekey(db: Tables, key: str, mapping: DataFrame) -> tuple[Tables, DataFrame]:
     parent_of_key = {"division": ("station", "division_id"), "zone": ("station", "zone_id")}
     p_table, p_col = parent_of_key.get(key, (home_table, home_col))
     for t, name, lst, child, parent, pfields in rules.FOREIGN_KEYS:
-        if parent != p_table or pfields != [p_col] or len(child) != 1:
+        owner = "train" if parent == "seat" else parent
+        if owner != p_table or p_col not in pfields:
             continue
-        if lst is None and (t, child[0]) in cascaded:
+        at = pfields.index(p_col)
+        if lst is None and (t, child[at]) in cascaded:
             continue
         rows = db[t].withColumn("_rid", F.monotonically_increasing_id())
-        refs = _ref_values(rows, lst, child).join(m.select(F.col("_old").alias("k0")), "k0", "left_semi")
+        refs = _ref_values(rows, lst, child).join(m.select(F.col("_old").alias(f"k{at}")), f"k{at}", "left_semi")
         problems.append(rows.join(refs.select("_rid").distinct(), "_rid", "left_semi")
                         .select(F.lit(t).alias("table_name"), F.lit("blocked_by").alias("rule"),
                                 F.lit(name).alias("target"), _key_json(t).alias("row_key")))
@@ -265,7 +270,7 @@ def rekey(db: Tables, key: str, mapping: DataFrame) -> tuple[Tables, DataFrame]:
     if not found.isEmpty():
         return db, found
     changed = {}
-    targets = [(home_table, home_col)] + sorted(cascaded)
+    targets = [(home_table, home_col)] + sorted(cascaded - {(home_table, home_col)})
     for t, c in targets:
         df = changed.get(t, db[t])
         j = df.join(m, df[c] == m["_old"], "left")

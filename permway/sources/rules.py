@@ -207,5 +207,5 @@ KEY_HOMES = {
     "registered_user": ("registered_user", "user_id"), "payment": ("payment", "transaction_id"),
     "tickets": ("tickets", "pnr"), "ticket_refund": ("ticket_refund", "refund_id"),
     "division": ("station", "division_id"), "zone": ("station", "zone_id"),
-    "shed": ("locomotive", "shed_id"),
+    "shed": ("locomotive", "shed_id"), "train_class": ("train", "class_id"),
 }

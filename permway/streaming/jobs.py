@@ -110,11 +110,13 @@ def booking_ingest_writer(tickets: DataFrame, state: str, bookings_out: str, pas
     fresh = tickets.dropDuplicates(list(COPY_KEYS["tickets"]))
 
     def write(batch: DataFrame, epoch: int) -> None:
+        batch.persist()  # written twice, but the stream's state is read once
         batch.write.mode("overwrite").parquet(f"{bookings_out}/batch_id={epoch}")
         (batch.select("pnr", "schedule_starting_ts", "booking_ts", F.explode("passengers").alias("p"))
          .select("pnr", "p.passenger_id", "p.train_id", "p.coach_code", "p.seat_number", "p.name",
                  "p.gender", "p.dob", "p.berth_pref", "schedule_starting_ts", "booking_ts")
          .write.mode("overwrite").parquet(f"{passengers_out}/batch_id={epoch}"))
+        batch.unpersist()
 
     return (fresh.writeStream.outputMode("append").option("checkpointLocation", state)
             .foreachBatch(write))

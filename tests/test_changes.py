@@ -68,3 +68,12 @@ def test_rejected_booking_leaves_nothing_behind(spark, scratch):
     kept_passengers = spark.read.parquet(f"{store}/passenger.parquet").select("pnr").distinct().collect()
     assert rejected and not rejected & {r.pnr for r in kept}
     assert not rejected & {r.pnr for r in kept_passengers}
+
+
+def test_recording_refunds_again_adds_none(spark, scratch):
+    store = f"{scratch}/refunds-again"
+    sizes = []
+    for _ in range(2):
+        jobs.record_refunds(spark, data_dir("odd"), store=store)
+        sizes.append(spark.read.parquet(f"{store}/ticket_refund.parquet").count())
+    assert sizes[0] == sizes[1] > 0

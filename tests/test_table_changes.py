@@ -110,3 +110,51 @@ def test_book_tickets_all_or_nothing(spark):
         stored["tickets"].select("pnr").distinct().count() + accepted)
     again_db, again = changes.book_tickets(new_db, batch_t, batch_p)
     assert again.where("accepted").count() == 0
+
+
+def test_rekey_swaps_two_sheds(spark):
+    db = _db(spark)
+    a, b = [r.shed_id for r in db["locomotive"].where("shed_id IS NOT NULL").select("shed_id").distinct().orderBy("shed_id").limit(2).collect()]
+    new_db, blockers = table_changes.rekey(db, "shed", spark.createDataFrame([(a, b), (b, a)], "old string, new string"))
+    assert blockers.count() == 0
+    before, after = ({r.loco_id: r.shed_id for r in d["locomotive"].select("loco_id", "shed_id").collect()} for d in (db, new_db))
+    assert after == {k: {a: b, b: a}.get(v, v) for k, v in before.items()}
+
+
+def test_rekey_refuses_two_keys_becoming_one(spark):
+    db = _db(spark)
+    old = [r.loco_id for r in db["locomotive"].select("loco_id").limit(2).collect()]
+    _, blockers = table_changes.rekey(db, "locomotive", spark.createDataFrame([(k, "X") for k in old], "old string, new string"))
+    assert blockers.where("rule = 'conflicting_mapping'").count() == 2
+
+
+def test_rekey_refuses_a_train_that_only_a_seat_names(spark):
+    db = _db(spark)
+    train = db["tickets"].select(F.explode("passengers.train_id").alias("t")).where("t IS NOT NULL").first().t
+    alone = db.replace(**{t: db[t].limit(0) for t in ("train_schedule", "maintenance_record", "staff", "live_train_status")})
+    _, blockers = table_changes.rekey(alone, "train", spark.createDataFrame([(train, "X")], "old string, new string"))
+    assert {r.target for r in blockers.select("target").distinct().collect()} == {"tickets.passengers.seat"}
+
+
+def test_train_classes_can_be_renamed(spark):
+    db = _db(spark)
+    mapping = db["train"].select(F.col("class_id").alias("old"), F.concat(F.lit("N-"), "class_id").alias("new")).distinct()
+    new_db, blockers = table_changes.rekey(db, "train_class", mapping)
+    assert blockers.count() == 0 and new_db["train"].where("NOT startswith(class_id, 'N-')").count() == 0
+
+
+def test_malformed_bookings_are_refused(spark):
+    db = _db(spark)
+    good = changes.booking_decisions(db, db["tickets"], db["payment"]).where("accepted").select("pnr").limit(3)
+    rows = db["tickets"].join(good, "pnr", "left_semi").where("size(passengers) > 0").distinct()
+    pay = db["payment"].join(rows, "transaction_id", "left_semi")
+    stored = db.replace(tickets=db["tickets"].join(good, "pnr", "left_anti"),
+                        payment=db["payment"].join(pay.select("transaction_id"), "transaction_id", "left_anti"))
+    # made up: the same passenger twice, and an id beyond its length
+    twice = rows.withColumn("passengers", F.concat("passengers", "passengers"))
+    long = rows.withColumn("pnr", F.rpad("pnr", 60, "9"))
+    for batch, reason, rule in ((twice, "repeated_passenger", "primary_key"), (long, "too_long", "too_long")):
+        _, decisions = changes.book_tickets(stored, batch, pay)
+        assert {r.reason for r in decisions.collect()} == {reason}
+        new_db, rejects = table_changes.append_rows(stored, {"payment": pay, "tickets": batch})
+        assert rejects.where(F.col("rule") == rule).count() > 0 and new_db["tickets"].count() == stored["tickets"].count()
