@@ -249,14 +249,14 @@ def trains_between(spark: SparkSession, path: str, window_start: str = "2026-04-
 def validate_tables(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
     """Violation counts per table, rule and target; violating rows go to quarantine.
 
-    The quarantine table (table_name, rule, target, row_key) is written to
-    ``quarantine`` or to a new folder under the session's checkpoint folder.
+    The quarantine table is written to ``quarantine`` or to a new folder under
+    the session's checkpoint folder, and the counts are taken from it.
     """
     from permway.session import new_work_dir
     db = open_tables(spark, path)
     target = quarantine or new_work_dir(spark, "quarantine")
     integrity.violating_rows(db).write.mode("overwrite").parquet(target)
-    return integrity.validate_tables(db)
+    return integrity.count_violations(spark.read.parquet(target))
 
 
 

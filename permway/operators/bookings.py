@@ -19,11 +19,11 @@ from permway.plans import frames
 from permway.plans.frames import Tables
 
 
-def _run_trips(db: Tables, booking_cols: list[str], run_filter=None) -> DataFrame:
+def _run_trips(db: Tables, booking_cols: list[str], run_filter=None,
+               passenger_fields: list[str] = ()) -> DataFrame:
     """Bookings whose run, train and both stations exist, with their names."""
-    b = frames.bookings(db, list(dict.fromkeys(["pnr", "schedule_train_id", "schedule_starting_ts",
-                                                 "boarding_station", "destination_station",
-                                                 *booking_cols])))
+    b = frames.passenger_lists(db, ["schedule_train_id", "schedule_starting_ts", "boarding_station",
+                                    "destination_station", *booking_cols], passenger_fields)
     r = frames.runs(db, ["train_id", "starting_ts", "ending_ts"])
     if run_filter is not None:
         r = r.where(run_filter(F.col("starting_ts")))
@@ -145,11 +145,13 @@ FROM registered_user WHERE name IS NOT NULL
 def passenger_upcoming_trips(db: Tables, as_of: str | dt.datetime) -> DataFrame:
     """Passengers' trips departing at or after ``as_of``."""
     now = ts_lit(as_of)
-    trips = _run_trips(db, ["user_id", "passengers"], run_filter=lambda c: c >= now)
+    fields = ["passenger_id", "name", "gender", "dob"]
+    trips = _run_trips(db, ["user_id"], run_filter=lambda c: c >= now, passenger_fields=fields)
     return (trips.select("pnr", "user_id", "train_name", "boarding_name", "destination_name",
-                         "starting_ts", F.explode("passengers").alias("p"))
-            .select("pnr", "p.passenger_id", F.col("p.name").alias("passenger_name"), "p.gender",
-                    "p.dob", "user_id", "train_name",
+                         "starting_ts", F.explode(F.arrays_zip(*[f"_{f}" for f in fields])).alias("p"))
+            .select("pnr", F.col("p._passenger_id").alias("passenger_id"),
+                    F.col("p._name").alias("passenger_name"), F.col("p._gender").alias("gender"),
+                    F.col("p._dob").alias("dob"), "user_id", "train_name",
                     F.col("boarding_name").alias("boarding_station"),
                     F.col("destination_name").alias("destination_station"),
                     F.col("starting_ts").alias("departure")))
@@ -168,8 +170,8 @@ FROM (SELECT b.pnr, b.user_id, t.train_name, bs.station_name AS boarding_station
 
 def passengers_by_pnr(db: Tables) -> DataFrame:
     """One row per passenger element of every booking."""
-    return frames.passengers(db, ["pnr", "user_id"]).select("pnr", "passenger_id", "user_id",
-                                                            "name", "dob")
+    p = frames.passengers(db, ["pnr", "user_id"], ["passenger_id", "name", "dob"])
+    return p.select("pnr", "passenger_id", "user_id", "name", "dob")
 
 
 PASSENGERS_BY_PNR_SQL = f"SELECT pnr, passenger_id, user_id, name, dob FROM {duck.PASSENGERS}"
@@ -210,7 +212,7 @@ def _age_band(dob, as_of: str | dt.date):
 
 def passenger_age_groups(db: Tables, as_of: str | dt.date) -> DataFrame:
     """Passenger elements per age band on ``as_of``."""
-    p = frames.passengers(db, ["pnr"])
+    p = frames.passengers(db, ["pnr"], ["dob"])
     return (p.groupBy(_age_band(F.col("dob"), as_of).alias("age_group"))
             .agg(F.count(F.lit(1)).alias("passenger_count")))
 
@@ -226,10 +228,9 @@ FROM {duck.PASSENGERS} GROUP BY 1
 
 def minor_passengers(db: Tables, as_of: str | dt.date) -> DataFrame:
     """Passengers younger than 18 on ``as_of``, with their seat."""
-    p = frames.passengers(db, ["pnr"])
-    return (p.where(F.col("dob") > years_before(date_lit(as_of), 18))
-            .select("pnr", "passenger_id", "name", "gender", "dob", "train_id", "coach_code",
-                    "seat_number", "berth_pref"))
+    p = frames.passengers(db, ["pnr"], ["passenger_id", "name", "gender", "dob", "train_id", "coach_code",
+                                        "seat_number", "berth_pref"])
+    return p.where(F.col("dob") > years_before(date_lit(as_of), 18))
 
 
 MINOR_PASSENGERS_SQL = f"""
@@ -349,7 +350,7 @@ GROUP BY ALL HAVING count(DISTINCT t.pnr) >= 3
 
 def multi_account_passengers(db: Tables, min_accounts: int = 2) -> DataFrame:
     """Travellers (exact name and birth date) booked by several accounts."""
-    p = (frames.passengers(db, ["pnr", "user_id"])
+    p = (frames.passengers(db, ["pnr", "user_id"], ["name", "dob"])
          .where(F.col("name").isNotNull() & F.col("dob").isNotNull()))
     per_user = (p.groupBy("name", "dob", "user_id")
                 .agg(F.count_distinct("pnr").alias("bookings")))
@@ -382,9 +383,8 @@ FROM {duck.bookings()} GROUP BY ALL
 
 def passenger_count_mismatch(db: Tables) -> DataFrame:
     """Bookings whose declared passenger count differs from the listed passengers."""
-    b = frames.bookings(db, ["pnr", "passenger_count", "passengers"])
-    rows = F.coalesce(F.size("passengers"), F.lit(0))
-    return (b.select("pnr", "passenger_count", rows.alias("passenger_rows"))
+    return (frames.party_sizes(db, ["passenger_count"])
+            .select("pnr", "passenger_count", F.col("listed").alias("passenger_rows"))
             .where(~F.col("passenger_count").eqNullSafe(F.col("passenger_rows"))))
 
 

@@ -61,7 +61,7 @@ FROM (SELECT t.train_id, c.coach_code, {_duck_pattern_case()} AS pat,
 
 
 def _booked_per_coach(db: Tables) -> DataFrame:
-    p = frames.passengers(db, ["pnr", "schedule_train_id", "schedule_starting_ts"])
+    p = frames.passengers(db, ["schedule_train_id", "schedule_starting_ts"], ["train_id", "coach_code"])
     return (p.where(F.col("train_id") == F.col("schedule_train_id"))
             .groupBy(F.col("schedule_train_id").alias("train_id"),
                      F.col("schedule_starting_ts").alias("starting_ts"), "coach_code")
@@ -124,10 +124,10 @@ def run_occupancy(db: Tables) -> DataFrame:
     seats = F.aggregate("coaches", F.lit(0).cast("bigint"),
                         lambda acc, c: acc + F.coalesce(c["total_seats"].cast("bigint"), F.lit(0)))
     t = db["train"].select("train_id", seats.alias("seats"))
-    booked = (frames.bookings(db, ["pnr", "schedule_train_id", "schedule_starting_ts", "passengers"])
+    booked = (frames.party_sizes(db, ["schedule_train_id", "schedule_starting_ts"])
               .groupBy(F.col("schedule_train_id").alias("train_id"),
                        F.col("schedule_starting_ts").alias("starting_ts"))
-              .agg(F.sum(F.coalesce(F.size("passengers"), F.lit(0))).alias("booked")))
+              .agg(F.sum("listed").alias("booked")))
     j = r.join(t, "train_id").join(booked, ["train_id", "starting_ts"], "left")
     b = F.coalesce("booked", F.lit(0).cast("bigint"))
     return j.select("train_id", "starting_ts", "seats", b.alias("booked"),
@@ -147,7 +147,8 @@ FROM r JOIN t USING (train_id) LEFT JOIN bk USING (train_id, starting_ts)
 
 def double_booked_seats(db: Tables) -> DataFrame:
     """Seats of a run held by two or more passenger elements."""
-    p = frames.passengers(db, ["pnr", "schedule_train_id", "schedule_starting_ts"])
+    p = frames.passengers(db, ["pnr", "schedule_train_id", "schedule_starting_ts"],
+                          ["train_id", "coach_code", "seat_number"])
     key = ["schedule_train_id", "schedule_starting_ts", "train_id", "coach_code", "seat_number"]
     return (p.where(F.col("train_id").isNotNull() & F.col("coach_code").isNotNull()
                     & F.col("seat_number").isNotNull())

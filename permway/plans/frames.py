@@ -54,13 +54,27 @@ def runs(db: Tables, cols: list[str] | None = None) -> DataFrame:
     return distinct_rows(db, "train_schedule", cols)
 
 
-def passengers(db: Tables, booking_cols: list[str] | None = None) -> DataFrame:
-    """One row per passenger element of each booking, beside booking columns."""
-    booking_cols = booking_cols or ["pnr", "user_id", "schedule_train_id", "schedule_starting_ts",
-                                    "booking_ts"]
-    b = bookings(db, list(dict.fromkeys(["pnr", *booking_cols, "passengers"])))
-    return (b.select(*booking_cols, F.explode("passengers").alias("p"))
-            .select(*booking_cols, "p.*"))
+def passenger_lists(db: Tables, booking_cols: list[str], fields: list[str]) -> DataFrame:
+    """One row per booking with the given passenger fields as parallel lists ``_<field>``.
+
+    The fields are picked before copies are dropped, so that the others are
+    neither read nor shuffled.
+    """
+    lists = [F.col(f"passengers.{f}").alias(f"_{f}") for f in fields]
+    return db["tickets"].select(*dict.fromkeys(["pnr", *booking_cols]), *lists).distinct()
+
+
+def passengers(db: Tables, booking_cols: list[str], fields: list[str]) -> DataFrame:
+    """One row per passenger element of each booking: booking columns, then passenger fields."""
+    each = F.explode(F.arrays_zip(*[f"_{f}" for f in fields])).alias("p")
+    return (passenger_lists(db, booking_cols, fields).select(*booking_cols, each)
+            .select(*booking_cols, *[F.col(f"p._{f}").alias(f) for f in fields]))
+
+
+def party_sizes(db: Tables, booking_cols: list[str]) -> DataFrame:
+    """One row per booking with ``listed``, the length of its passenger list (0 without one)."""
+    listed = F.coalesce(F.size("passengers.passenger_id"), F.lit(0)).alias("listed")
+    return db["tickets"].select(*dict.fromkeys(["pnr", *booking_cols]), listed).distinct()
 
 
 def sales(db: Tables, booking_cols: list[str], payment_cols: list[str] = ("amount",)) -> DataFrame:
