@@ -64,3 +64,9 @@ def date_lit(value: str | dt.date) -> Column:
 def monday_of(day: Column) -> Column:
     """The Monday on or before ``day``."""
     return F.trunc(day, "week")
+
+
+def clock_seconds(time: Column) -> Column:
+    """Seconds since midnight of an ``HH:MM:SS`` string; NULL for anything else."""
+    part = [F.get(F.split(time, ":"), F.lit(i)).try_cast("int") for i in range(3)]
+    return part[0] * 3600 + part[1] * 60 + part[2]

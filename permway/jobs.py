@@ -94,6 +94,21 @@ def generate_seats(spark: SparkSession, path: str) -> DataFrame:
 def seat_availability(spark: SparkSession, path: str) -> DataFrame:
     return capacity.seat_availability(open_tables(spark, path))
 
+def leg_seat_availability(spark: SparkSession, path: str) -> DataFrame:
+    return capacity.leg_seat_availability(open_tables(spark, path))
+
+def fare_audit(spark: SparkSession, path: str) -> DataFrame:
+    return revenue.fare_audit(open_tables(spark, path))
+
+def agent_booking_share(spark: SparkSession, path: str) -> DataFrame:
+    return fraud.agent_booking_share(open_tables(spark, path))
+
+def refund_lead_time_profile(spark: SparkSession, path: str) -> DataFrame:
+    return fraud.refund_lead_time_profile(open_tables(spark, path))
+
+def run_timetable(spark: SparkSession, path: str) -> DataFrame:
+    return delays.run_timetable(open_tables(spark, path))
+
 def overbooked_coaches(spark: SparkSession, path: str) -> DataFrame:
     return capacity.overbooked_coaches(open_tables(spark, path))
 

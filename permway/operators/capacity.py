@@ -212,3 +212,77 @@ COACH_COUNT_MISMATCH_SQL = """
 SELECT train_id, total_coaches, coalesce(len(coaches), 0)::INTEGER AS coach_rows
 FROM train WHERE total_coaches IS DISTINCT FROM coalesce(len(coaches), 0)
 """
+
+
+def _route_stop_lists(db: Tables) -> DataFrame:
+    """(route_id, stations): each station of a route with its first place in the visiting order."""
+    first = (frames.stops(db).where("station_id IS NOT NULL AND visiting_order IS NOT NULL")
+             .groupBy("route_id", "station_id").agg(F.min("visiting_order").alias("at")))
+    return first.groupBy("route_id").agg(F.sort_array(F.collect_list(F.struct("at", "station_id"))).alias("stations"))
+
+
+def leg_seat_availability(db: Tables) -> DataFrame:
+    """Free seats per run, coach and pair of stops, counting only bookings whose legs overlap the pair.
+
+    Of the passengers of a coach, those who leave by the pair's first stop or
+    board at or after its last don't overlap; both are counted per stop, so
+    that no booking is compared with every pair.  A booking whose stations
+    aren't on the run's route in that order holds its seat all the way.
+    """
+    run = ["train_id", "starting_ts"]
+    p = frames.passengers(db, ["pnr", "schedule_train_id", "schedule_starting_ts", "boarding_station",
+                               "destination_station"], ["train_id", "coach_code"])
+    legs = (p.where(F.col("train_id") == F.col("schedule_train_id"))
+            .groupBy("train_id", F.col("schedule_starting_ts").alias("starting_ts"), "coach_code",
+                     "boarding_station", "destination_station").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy(*run, "coach_code")
+            .agg(F.sum("n").alias("booked"),
+                 F.collect_list(F.struct("boarding_station", "destination_station", "n")).alias("legs")))
+    coaches = frames.coaches(db).select("train_id", "coach_code", "total_seats")
+    held = (frames.runs(db, [*run, "route_id"]).join(_route_stop_lists(db), "route_id")
+            .join(coaches, "train_id").join(legs, [*run, "coach_code"], "left"))
+    held = held.withColumn("order", F.map_from_entries(F.transform("stations", lambda s: F.struct(s["station_id"], s["at"]))))
+    placed = F.transform(F.coalesce("legs", F.array().cast(legs.schema["legs"].dataType)), lambda g: F.struct(
+        F.try_element_at("order", g["boarding_station"]).alias("on"),
+        F.try_element_at("order", g["destination_station"]).alias("off"), g["n"].alias("n")))
+    held = held.withColumn("placed", F.filter(placed, lambda g: g["on"] < g["off"]))
+
+    def passengers_where(test):
+        return F.aggregate(F.filter("placed", test), F.lit(0).cast("bigint"), lambda total, g: total + g["n"])
+
+    stops = F.transform("stations", lambda s: F.struct(
+        s["at"].alias("at"), s["station_id"].alias("station_id"),
+        passengers_where(lambda g: g["off"] <= s["at"]).alias("left"),
+        passengers_where(lambda g: g["on"] >= s["at"]).alias("later")))
+    pairs = (held.select(*run, "coach_code", "total_seats", F.coalesce("booked", F.lit(0)).alias("booked"), stops.alias("stops"))
+             .withColumn("a", F.explode("stops")).withColumn("b", F.explode("stops")).where("a.at < b.at"))
+    seats = F.col("booked") - F.col("a.left") - F.col("b.later")
+    return pairs.select(*run, "coach_code", F.col("a.station_id").alias("boarding_station"),
+                        F.col("b.station_id").alias("destination_station"), "total_seats",
+                        seats.alias("booked_seats"), (F.col("total_seats") - seats).alias("free_seats"))
+
+
+LEG_SEAT_AVAILABILITY_SQL = """
+WITH r AS (SELECT DISTINCT train_id, starting_ts, route_id FROM train_schedule),
+st AS (SELECT route_id, s.station_id AS station_id, min(s.visiting_order) AS o
+       FROM (SELECT route_id, unnest(stops) AS s FROM route)
+       WHERE s.station_id IS NOT NULL AND s.visiting_order IS NOT NULL GROUP BY ALL),
+c AS (SELECT train_id, unnest(coaches) AS c FROM train),
+p AS (SELECT b.schedule_train_id AS train_id, b.schedule_starting_ts AS starting_ts, b.p.coach_code AS coach_code,
+             sb.o AS lo, sd.o AS hi
+      FROM (SELECT *, unnest(passengers) AS p FROM (SELECT DISTINCT * FROM tickets)) b
+      JOIN r ON r.train_id = b.schedule_train_id AND r.starting_ts = b.schedule_starting_ts
+      LEFT JOIN st sb ON sb.route_id = r.route_id AND sb.station_id = b.boarding_station
+      LEFT JOIN st sd ON sd.route_id = r.route_id AND sd.station_id = b.destination_station
+      WHERE b.p.train_id = b.schedule_train_id),
+x AS (SELECT r.train_id, r.starting_ts, c.c.coach_code AS coach_code, c.c.total_seats AS total_seats,
+             f.station_id AS boarding_station, t.station_id AS destination_station, f.o AS lo, t.o AS hi
+      FROM r JOIN c ON c.train_id = r.train_id JOIN st f ON f.route_id = r.route_id
+      JOIN st t ON t.route_id = r.route_id AND t.o > f.o)
+SELECT *, total_seats - booked_seats AS free_seats FROM (
+SELECT x.train_id, x.starting_ts, x.coach_code, x.boarding_station, x.destination_station, x.total_seats,
+       count(p.train_id)::BIGINT AS booked_seats
+FROM x LEFT JOIN p ON p.train_id = x.train_id AND p.starting_ts = x.starting_ts AND p.coach_code = x.coach_code
+  AND (coalesce(p.lo >= p.hi, true) OR (p.lo < x.hi AND p.hi > x.lo))
+GROUP BY ALL)
+"""

@@ -70,29 +70,37 @@ def transfers_from_checker_assignments(db: Tables) -> DataFrame:
 
 
 def transfer_staff(db: Tables, transfers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Move staff to new stations; division and zone follow the new station.
+    """Move staff to new stations, and to the station's division or a named one.
 
-    ``transfers`` holds (staff_id, station_id).  A transfer to an unknown
-    station or of an unknown employee changes nothing and is rejected, as are
-    all transfers of an employee named twice with different stations.
+    ``transfers`` holds (staff_id, station_id) and may hold division_id; the
+    zone is that of the division.  A transfer to an unknown station or
+    division, or of an unknown employee, changes nothing and is rejected, as are
+    all transfers of an employee named twice with different destinations.
     Returns (the whole staff table after the transfer, rejected transfers
     with a reason).
     """
     st = frames.stations(db, [F.col("station_id").alias("new_station_id"),
-                              F.col("division_id").alias("new_division_id"),
-                              F.col("zone_id").alias("new_zone_id")])
-    t = transfers.select("staff_id", F.col("station_id").alias("new_station_id")).distinct()
-    per = t.groupBy("staff_id").agg(F.count(F.lit(1)).alias("n"),
-                                    F.first("new_station_id").alias("new_station_id"))
+                              F.col("division_id").alias("station_division"),
+                              F.col("zone_id").alias("station_zone")])
+    zones = F.broadcast(db["station"].groupBy(F.col("division_id").alias("named_division"))
+                        .agg(F.min("zone_id").alias("named_zone")))
+    named = F.col("division_id") if "division_id" in transfers.columns else F.lit(None).cast("string")
+    t = transfers.select("staff_id", F.struct(F.col("station_id").alias("new_station_id"),
+                                              named.alias("named_division")).alias("to")).distinct()
+    per = (t.groupBy("staff_id").agg(F.count(F.lit(1)).alias("n"), F.first("to").alias("to"))
+           .select("staff_id", "n", "to.*"))
     staff_ids = db["staff"].select(F.col("staff_id").alias("known_staff")).distinct()
-    checked = (per.join(st, "new_station_id", "left")
+    checked = (per.join(st, "new_station_id", "left").join(zones, "named_division", "left")
                .join(staff_ids, per.staff_id == staff_ids.known_staff, "left"))
     reason = (F.when(F.col("n") > 1, "conflicting_transfers")
               .when(F.col("known_staff").isNull(), "unknown_staff")
-              .when(F.col("new_division_id").isNull(), "unknown_station"))
+              .when(F.col("station_division").isNull(), "unknown_station")
+              .when(F.col("named_division").isNotNull() & F.col("named_zone").isNull(), "unknown_division"))
     decided = checked.withColumn("reason", reason)
-    moves = decided.where(F.col("reason").isNull()).select("staff_id", "new_station_id",
-                                                           "new_division_id", "new_zone_id")
+    by_name = F.col("named_division").isNotNull()
+    moves = decided.where(F.col("reason").isNull()).select(
+        "staff_id", "new_station_id", F.coalesce("named_division", "station_division").alias("new_division_id"),
+        F.when(by_name, F.col("named_zone")).otherwise(F.col("station_zone")).alias("new_zone_id"))
     s = db["staff"].join(moves, "staff_id", "left")
     moved = F.col("new_division_id").isNotNull()
     updated = s.select(*[

@@ -268,3 +268,40 @@ SELECT transaction_id, payments, bookings,
             ELSE 'ok' END AS status
 FROM j
 """
+
+
+def fare_audit(db: Tables) -> DataFrame:
+    """What was paid for each booking against the fare of its passengers' seats.
+
+    An empty passenger list should cost nothing; the fare is unknown (NULL) if
+    any passenger's coach is.
+    """
+    fare = F.round(F.col("base_fare") * F.col("class_fare_multiplier") * F.col("fare_multiplier"), 2)
+    coaches = (frames.coaches(db, ["train_id", "base_fare", "class_fare_multiplier"])
+               .select("train_id", "coach_code", fare.cast("decimal(20,2)").alias("fare")))
+    seated = (frames.passenger_lists(db, ["transaction_id"], ["train_id", "coach_code"])
+              .select("pnr", "transaction_id", F.posexplode_outer(F.arrays_zip("_train_id", "_coach_code")).alias("place", "p"))
+              .select("pnr", "transaction_id", "place", F.col("p._train_id").alias("train_id"), F.col("p._coach_code").alias("coach_code")))
+    unknown = F.bool_or(F.col("place").isNotNull() & F.col("fare").isNull())
+    expected = (seated.join(coaches, ["train_id", "coach_code"], "left").groupBy("pnr", "transaction_id")
+                .agg(F.when(~unknown, F.coalesce(F.sum("fare"), F.lit(0))).cast("decimal(22,2)").alias("expected_fare")))
+    paid = frames.payments(db, ["transaction_id", "amount"]).withColumnRenamed("amount", "paid")
+    return (expected.join(paid, "transaction_id", "left")
+            .select("pnr", "transaction_id", "expected_fare", "paid",
+                    (F.col("paid") - F.col("expected_fare")).cast("decimal(22,2)").alias("difference")))
+
+
+FARE_AUDIT_SQL = """
+WITH b AS (SELECT DISTINCT * FROM tickets),
+c AS (SELECT train_id, c.coach_code AS coach_code,
+             round(base_fare * class_fare_multiplier * c.fare_multiplier, 2) AS fare
+      FROM (SELECT *, unnest(coaches) AS c FROM train)),
+e AS (SELECT p.pnr, CASE WHEN count(*) = count(c.fare) THEN sum(c.fare) END AS fare
+      FROM (SELECT pnr, unnest(passengers) AS p FROM b) p
+      LEFT JOIN c ON c.train_id = p.p.train_id AND c.coach_code = p.p.coach_code GROUP BY 1),
+x AS (SELECT b.pnr, b.transaction_id,
+             (CASE WHEN e.pnr IS NULL THEN 0 ELSE e.fare END)::DECIMAL(22,2) AS expected_fare, y.amount AS paid
+      FROM b LEFT JOIN e USING (pnr)
+      LEFT JOIN (SELECT DISTINCT * FROM payment) y ON y.transaction_id = b.transaction_id)
+SELECT *, (paid - expected_fare)::DECIMAL(22,2) AS difference FROM x
+"""
