@@ -76,7 +76,7 @@ def encode(text: str | None, path: str) -> np.ndarray:
     """
     tokenizer, known = _tokenizer(path)
     chunks = (text or "").encode("utf-8", "replace").lower().split()
-    if new := list(set(chunks) - known.keys()):
+    if new := list(set(chunks).difference(known)):
         if len(known) > _CACHED:
             known.clear()
             new = list(set(chunks))
