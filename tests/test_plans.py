@@ -38,3 +38,9 @@ def test_time_window_is_pushed_to_the_scan(spark):
     plan = _plan(jobs.trains_between(spark, data_dir("sf0.001")))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "train_schedule" in line]
     assert scans and any("starting_ts" in line.split("PushedFilters")[-1] for line in scans)
+
+
+def test_passenger_report_reads_only_its_field(spark):
+    plan = _plan(jobs.passenger_age_groups(spark, data_dir("sf0.001")))
+    schemas = [line.split("ReadSchema")[-1] for line in plan.splitlines() if "FileScan parquet" in line]
+    assert schemas and all("dob" in s and "seat_number" not in s and "passenger_id" not in s for s in schemas)
