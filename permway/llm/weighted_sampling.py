@@ -1,12 +1,13 @@
 """Document fingerprints by consistent weighted sampling, with built-in functions only.
 
 A text is a bag of words; a word weighs its number of occurrences times the
-square of its length, as long words tell more than short ones.  Words are
-dealt to 64 bins by hash.  In each bin every word draws a gamma-based sample
-that depends on nothing but the word and its weight, and the smallest
-remains.  Two texts keep the same sample in a bin about as often as their
-weights overlap there, so the share of equal bins estimates the generalised
-Jaccard similarity (sum of smaller weights over sum of larger ones).
+square of its length, as long words tell more than short ones.  For each of
+64 positions every occurrence of every word draws an arrival time, the sooner
+the longer the word, that depends on nothing but the word, the position and
+how many times the word came before.  The first arrival remains.  Two texts
+keep the same one as often as their weights overlap, so the share of equal
+positions estimates the generalised Jaccard similarity (sum of smaller weights
+over sum of larger ones), also where few words carry most of the weight.
 """
 
 from __future__ import annotations
@@ -14,49 +15,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BINS = 64
+POSITIONS = 64
 _LOW = (1 << 32) - 1
 
 
-def _uniforms(*key) -> tuple[Column, Column]:
-    """Two numbers between 0 and 1, exclusive, that depend on the key alone."""
-    h = F.xxhash64(*key)
-    return tuple(((part + F.lit(0.5)) / F.lit(float(1 << 32))) for part in (F.shiftrightunsigned(h, 32), h.bitwiseAND(F.lit(_LOW))))
-
-
-def _sample(word: Column, weight: Column) -> Column:
-    """The word's draw as one long: its rank in the upper half (smaller wins), what it stands for in the lower."""
-    (u1, u2), (u3, u4), (shift, _) = (_uniforms(word, F.lit(i)) for i in range(3))
-    rate, cost = -F.ln(u1 * u2), -F.ln(u3 * u4)  # both gamma(2, 1)
-    step = F.floor(F.ln(weight) / rate + shift)
-    rank = F.ln(cost) - rate * (step - shift) - rate
-    scaled = F.least(F.greatest((rank + 96) * F.lit(float(1 << 24)), F.lit(0.0)), F.lit(2.0 ** 31 - 1)).cast("long")
-    return F.shiftleft(scaled, 32).bitwiseOR(F.xxhash64(word, step).bitwiseAND(F.lit(_LOW)))
+def _arrival(draw: Column, size: Column) -> Column:
+    """Exponential arrival time, at the rate of the word's squared length, for a draw among all longs; null without a word."""
+    uniform = (F.shiftright(draw, 12) + F.lit(2.0 ** 51 + 0.5)) / F.lit(2.0 ** 52)
+    return F.when(size > 0, -F.log1p(-uniform) / (size * size))
 
 
 def samples(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
-    """``keys`` and ``samples``, a sorted array with one long per filled bin, for every distinct key.
+    """``keys`` and ``samples``, a sorted array with one long per position, for every distinct key.
 
     Rows with equal keys count as one text.  Texts without words, null ones
     too, have no samples.  If the rows already lie together by some of the
     keys, nothing is shuffled.
     """
     words = texts.select(*keys, F.explode_outer(F.split(F.lower(text), r"[\s\p{Punct}]+")).alias("_word"))
-    hashed = words.select(*keys, F.when(F.col("_word") != "", F.xxhash64("_word")).alias("_word"), F.length("_word").alias("_size"))
-    weighed = hashed.groupBy(*keys, "_word", "_size").agg(F.count(F.lit(1)).alias("_n"))
-    drawn = weighed.select(*keys, F.pmod("_word", F.lit(BINS)).alias("_bin"),
-                           F.when(F.col("_word").isNotNull(), _sample(F.col("_word"), F.col("_n") * F.col("_size") * F.col("_size"))).alias("_drawn"))
-    kept = drawn.groupBy(*keys, "_bin").agg(F.min("_drawn").alias("_drawn"))
-    return kept.groupBy(*keys).agg(F.sort_array(F.collect_list(
-        F.shiftleft("_bin", 32).bitwiseOR(F.col("_drawn").bitwiseAND(F.lit(_LOW))))).alias("samples"))
+    hashed = words.select(*keys, F.xxhash64("_word").alias("_word"), F.length("_word").alias("_size"))
+    counted = hashed.groupBy(*keys, "_word", "_size").agg(F.count(F.lit(1)).alias("_n"))
+    each = (counted.select(*keys, "_word", "_size", F.explode(F.sequence(F.lit(1).cast("long"), "_n")).alias("_nth"))
+            .select(*keys, "_size", F.xxhash64("_word", "_nth").alias("_one")))
+    # among words of one length the lowest draw arrives first, so only those few need a logarithm
+    names = [f"_{i}" for i in range(POSITIONS)]
+    lowest = each.groupBy(*keys, "_size").agg(*[F.min(F.xxhash64("_one", F.lit(i))).alias(n) for i, n in enumerate(names)])
+    first = lowest.groupBy(*keys).agg(*[F.min(_arrival(F.col(n), F.col("_size"))).alias(n) for n in names])
+    kept = F.array(*[F.lit(i << 32).bitwiseOR(F.xxhash64(n).bitwiseAND(F.lit(_LOW))) for i, n in enumerate(names)])
+    return first.select(*keys, F.when(F.col(names[0]).isNotNull(), kept).otherwise(F.array().cast("array<bigint>")).alias("samples"))
 
 
 def fingerprint(samples: Column) -> Column:
-    """Samples as text: two hexadecimal digits for each filled bin and eight for what it holds."""
+    """Samples as text: two hexadecimal digits for each position and eight for what it holds."""
     return F.array_join(F.transform(samples, lambda x: F.lower(F.lpad(F.hex(x), 10, "0"))), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal bins among those that either text fills; 1 for two texts without words."""
-    bins = F.size(F.array_union(F.transform(a, lambda x: F.shiftright(x, 32)), F.transform(b, lambda x: F.shiftright(x, 32))))
-    return F.when(bins == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / bins)
+    """Share of equal positions; 1 for two texts without words, 0 if only one has any."""
+    return F.when((F.size(a) == 0) & (F.size(b) == 0), F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / POSITIONS)

@@ -59,6 +59,18 @@ def test_likeness_estimates_the_overlap_of_weights(documents):
     assert abs(pair.select(likeness(F.col("a"), F.col("b"))).first()[0] - 1 / 3) < 0.2
 
 
+def test_a_few_heavy_words_count_by_their_weight(documents):
+    # made-up texts: one long word, often repeated, outweighs forty short ones
+    rng = random.Random(6)
+    short = ["".join(rng.choice("abcdefgh") for _ in range(4)) for _ in range(80)]
+    heavy = "incomprehensibilities "
+    texts = documents([(1, heavy * 10 + " ".join(short[:40])), (2, heavy * 8 + " ".join(short[40:]))])
+    got = {r.doc_id: r.samples for r in samples(texts, ["doc_id"]).collect()}
+    pair = documents([(1, "")]).select(*[F.array(*map(F.lit, got[i])).alias(n) for i, n in ((1, "a"), (2, "b"))])
+    true = 8 * 21 ** 2 / (10 * 21 ** 2 + 80 * 4 ** 2)
+    assert abs(pair.select(likeness(F.col("a"), F.col("b"))).first()[0] - true) < 0.2
+
+
 def test_fingerprints_use_no_python(documents):
     plan = samples(documents(ODD), ["doc_id"])._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
