@@ -32,3 +32,11 @@ def test_leaks_with_other_values_are_found_if_these_correspond(spark, documents)
     kept = decontamination.keep_uncontaminated(documents(rows), benchmark)
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 4, 5, 6, 7, 12]
     assert decontamination.keep_uncontaminated(documents(rows), benchmark.limit(0)).count() == len(rows)
+
+
+def test_short_items_and_those_with_many_numbers_are_found(spark, documents):
+    benchmark = spark.createDataFrame([(1, "What is 12 + 7 * 3?"), (2, "What is the capital of France?"), (3, "Name three primes")], "item_id long, text string")
+    rows = [(10, "Easy: what is 12 + 7 * 3? We know."), (11, "1) What is the capital of France"), (12, "1) What is the capital of Spain"),
+            (13, "Now name three primes"), (14, "What is 12 + 8 * 3? What is the use of France?")]
+    got = {(r.doc_id, r.item_id, r.reworded) for r in decontamination.leaks(documents(rows), benchmark).collect()}
+    assert got == {(10, 1, False), (11, 2, False), (12, 2, True), (13, 3, False)}
