@@ -5,6 +5,7 @@ and benchmark items; a shorter item is one window.  For questions asked again
 with other values, windows are also joined as templates, in which numbers,
 names and units are typed placeholders.  Where values differ, they must
 correspond: one value of the item always to the same one in the document.
+Verbatim windows count in any case.
 """
 
 from __future__ import annotations
@@ -155,8 +156,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> Data
             .groupBy("doc_id", "item_id", "windows", (F.col("there") - F.col("at")).alias("shift"))
             .agg(F.collect_set(F.when(~other, F.col("at"))).alias("same"), F.collect_set(F.when(other, F.col("at"))).alias("other"),
                  F.array_distinct(F.flatten(F.collect_set(F.when(other, F.arrays_zip("slots", "theirs"))))).alias("pairs"))
-            .where(F.size("pairs") == F.size(F.array_distinct("pairs.slots")))
-            .withColumn("at", F.array_union("same", "other")))
+            .withColumn("at", F.when(F.size("pairs") == F.size(F.array_distinct("pairs.slots")), F.array_union("same", "other")).otherwise(F.col("same")))
+            .where(F.size("at") > 0))
     return (runs.groupBy("doc_id", "item_id", "windows")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("found"), F.bool_or(F.size("other") > 0).alias("reworded"))
             .select("doc_id", "item_id", (F.col("found") / F.col("windows")).alias("share"), "reworded").where(F.col("share") >= min_share))

@@ -40,3 +40,13 @@ def test_short_items_and_those_with_many_numbers_are_found(spark, documents):
             (13, "Now name three primes"), (14, "What is 12 + 8 * 3? What is the use of France?")]
     got = {(r.doc_id, r.item_id, r.reworded) for r in decontamination.leaks(documents(rows), benchmark).collect()}
     assert got == {(10, 1, False), (11, 2, False), (12, 2, True), (13, 3, False)}
+
+
+def test_one_inconsistent_value_leaves_the_verbatim_words(spark, documents):
+    item = ("When Alice left the house it rained, so Alice took the old umbrella from the hall. Later that day Alice lent it to a friend "
+            "who lived near the river, and Alice walked home in the rain. How wet was Alice when the door finally opened?")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    # one name became two others
+    text = item.replace("day Alice", "day Alicia").replace("was Alice", "was Alison")
+    found = decontamination.leaks(documents([(10, text)]), benchmark).collect()
+    assert [(r.doc_id, r.reworded) for r in found] == [(10, True)] and 0.5 < found[0].share < 1
