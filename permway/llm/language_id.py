@@ -20,6 +20,8 @@ BUCKETS = 1 << 16
 UNDETERMINED = "und"
 #: Neighbouring trigrams repeat each other's evidence: a text of any length weighs as this many at most.
 EVIDENCE = 60.0
+#: A text may fit its language worse than the labelled ones by this many of their standard deviations.
+MARGIN = 12.0
 _SLICE = 500_000
 
 
@@ -67,21 +69,20 @@ def _slices(texts: list[str]):
         yield run
 
 
-def train(examples: DataFrame, text: str = "text", lang: str = "lang",
-          docs_per_language: int = 5000) -> tuple[list[str], np.ndarray]:
-    """Learn the languages of the labelled examples.
-
-    At most about ``docs_per_language`` texts per language are used, chosen
-    by a hash of the text; rows with a null text or language teach nothing.
-    Returns the sorted languages and one row of log-probabilities per
-    trigram bucket; without any example there is no language.
-    """
+def _chosen(examples: DataFrame, text: str, lang: str, docs_per_language: int) -> DataFrame | None:
+    """About ``docs_per_language`` labelled texts (lang, text) per language, or None if there is none."""
     rows = examples.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        return [], np.zeros((BUCKETS, 0), dtype=np.float32)
+        return None
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, docs_per_language / n))])
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    return rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+
+
+def _counts(chosen: DataFrame | None) -> tuple[list[str], np.ndarray]:
+    """Sorted languages and their smoothed counts per trigram bucket."""
+    if chosen is None:
+        return [], np.zeros((BUCKETS, 0))
 
     def count(batches):
         total: dict[str, np.ndarray] = {}
@@ -98,14 +99,62 @@ def train(examples: DataFrame, text: str = "text", lang: str = "lang",
     langs = sorted(counts["lang"].unique())
     table = np.full((BUCKETS, len(langs)), 0.5)
     table[counts["bucket"], np.searchsorted(langs, counts["lang"])] += counts["n"]
-    return langs, np.log(table / table.sum(axis=0)).astype(np.float32)
+    return langs, table
+
+
+def _logs(table: np.ndarray) -> np.ndarray:
+    return np.log(table / table.sum(axis=0)).astype(np.float32)
+
+
+def train(examples: DataFrame, text: str = "text", lang: str = "lang",
+          docs_per_language: int = 5000) -> tuple[list[str], np.ndarray]:
+    """Learn the languages of the labelled examples.
 
+    At most about ``docs_per_language`` texts per language are used, chosen
+    by a hash of the text; rows with a null text or language teach nothing.
+    Returns the sorted languages and one row of log-probabilities per
+    trigram bucket; without any example there is no language.
+    """
+    langs, table = _counts(_chosen(examples, text, lang, docs_per_language))
+    return langs, _logs(table)
 
-def predict(spark: SparkSession, model: tuple[list[str], np.ndarray]):
+
+def _reach(chosen: DataFrame, langs: list[str], table: np.ndarray) -> np.ndarray:
+    """How well labelled texts fit their language: mean log-probability per trigram, and its deviation for a single one.
+
+    Each text is judged by the counts of the others, as a new text would be.
+    """
+    shared = chosen.sparkSession.sparkContext.broadcast(table)
+
+    def judge(batches):
+        for b in batches:
+            for name, group in b.groupby("lang"):
+                counts = shared.value[:, langs.index(name)]
+                total = counts.sum()
+                for run in _slices(group["text"].tolist()):
+                    grams, starts, lettered = _trigrams(run)
+                    n = np.diff(np.append(starts, len(grams)))
+                    _, which, own = np.unique(np.repeat(np.arange(len(run)), n) * BUCKETS + grams, return_inverse=True, return_counts=True)
+                    fit = (np.add.reduceat(np.log(counts[grams] - own[which]), starts) / n - np.log(total - n))[lettered]
+                    weight = np.minimum(n, EVIDENCE)[lettered]
+                    yield pd.DataFrame({"lang": [name], "n": [float(len(fit))], "fit": [fit.sum()], "w": [weight.sum()],
+                                        "wf": [(weight * fit).sum()], "wff": [(weight * fit * fit).sum()]})
+
+    sums = (chosen.mapInPandas(judge, "lang string, n double, fit double, w double, wf double, wff double")
+            .groupBy("lang").sum().toPandas().set_index("lang").reindex(langs))
+    n, fit, w, wf, wff = sums.to_numpy(dtype=float).T
+    n = np.maximum(n, 1)
+    mean = fit / n
+    return np.stack([mean, np.sqrt(np.maximum(wff - 2 * mean * wf + mean ** 2 * w, 0) / n)])
+
+
+def predict(spark: SparkSession, model: tuple[list[str], np.ndarray], reach: np.ndarray | None = None):
     """A column function from text to struct<lang, score>.
 
     The score is the language's probability.  Null texts and texts without
     a letter are ``und`` with score 0, as is every text if nothing was learned.
+    With ``reach``, so are texts that fit even their likeliest language far
+    worse than its labelled texts do.
     """
     langs, table = model
     shared = spark.sparkContext.broadcast(table)
@@ -122,9 +171,13 @@ def predict(spark: SparkSession, model: tuple[list[str], np.ndarray]):
                 score.append(np.zeros(len(run)))
             else:
                 n = np.diff(np.append(starts, len(grams)))[:, None]
-                fit = np.add.reduceat(shared.value[grams], starts, axis=0, dtype=np.float64) / n * np.minimum(n, EVIDENCE)
+                mean = np.add.reduceat(shared.value[grams], starts, axis=0, dtype=np.float64) / n
+                fit = mean * np.minimum(n, EVIDENCE)
                 p = np.exp(fit - fit.max(axis=1, keepdims=True))
                 best.append(p.argmax(axis=1))
+                if reach is not None:
+                    usual, spread = reach[:, best[-1]]
+                    lettered &= (mean[np.arange(len(run)), best[-1]] - usual) * np.sqrt(np.minimum(n[:, 0], EVIDENCE)) >= -MARGIN * spread - 1e-6
                 score.append(np.where(lettered, (p / p.sum(axis=1, keepdims=True)).max(axis=1), 0.0))
             best[-1] = np.where(lettered, best[-1], len(langs))
         return pd.DataFrame({"lang": names[np.concatenate(best)] if best else [], "score": np.concatenate(score) if score else []})
@@ -149,10 +202,13 @@ def predicted_languages(spark: SparkSession, path: str) -> DataFrame:
 def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """The documents written in one of the languages that the documents name.
 
-    Texts without letters and texts that no language explains with at least
-    ``min_score`` go.  If no document names its language, all with letters stay.
+    Texts without letters go, texts that fit their likeliest language far
+    worse than its labelled texts do, and texts whose language is less certain
+    than ``min_score``.  If no document names its language, all with letters stay.
     """
-    model = train(docs)
-    if not model[0]:
+    chosen = _chosen(docs, "text", "lang", 5000)
+    if chosen is None:
         return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    return docs.where(predict(docs.sparkSession, model)(docs["text"])["score"] >= min_score)
+    langs, table = _counts(chosen)
+    label = predict(docs.sparkSession, (langs, _logs(table)), _reach(chosen, langs, table))
+    return docs.where(label(docs["text"])["score"] >= min_score)

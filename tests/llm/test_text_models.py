@@ -30,6 +30,16 @@ def test_texts_without_letters_have_no_language(spark, documents):
     assert all(0 <= r.p.score <= 1 for r in rows)
 
 
+def test_texts_in_unknown_languages_go(documents):
+    rng = random.Random(3)
+    known = [(i, _text(rng, lang), lang) for i, lang in enumerate(["en", "de"] * 40)]
+    # the last one is made-up keyboard noise
+    unknown = ["w szczebrzeszynie chrząszcz brzmi w trzcinie i szczebrzeszyn z tego słynie", "все люди рождаются свободными и равными в своем достоинстве",
+               "kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan", "qwpox zxmvn qqpwk jfkdl xcvbq wpqoz mznxb vkqjx pqwzx"]
+    rows = known + [(100, _text(rng, "en"), None)] + [(200 + i, t, None) for i, t in enumerate(unknown)]
+    assert {r.doc_id for r in language_id.keep_identified(documents(rows)).collect()} == {*range(80), 100}
+
+
 def test_unlabelled_and_empty_tables(documents):
     kept = language_id.keep_identified(documents([(1, "some words", None), (2, "", None)]))
     assert [r.doc_id for r in kept.collect()] == [1]
