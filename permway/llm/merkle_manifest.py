@@ -109,8 +109,9 @@ def _passes(nodes: DataFrame) -> list[DataFrame]:
     found = []
     while True:
         sizes = nodes.groupBy("tree").agg((F.max("at") >= BLOCK).alias("others"))
-        found.append(nodes.join(sizes, "tree"))
-        tops = found[-1].select("tree", "at", "digest", "others").groupBy("tree", F.floor(F.col("at") / BLOCK)).applyInPandas(_top, "tree string, at long, digest string")
+        # dealt by block: the join deals by tree, and one tree may hold most rows
+        found.append(nodes.join(sizes, "tree").withColumn("block", F.floor(F.col("at") / BLOCK)).repartition("tree", "block"))
+        tops = found[-1].select("tree", "block", "at", "digest", "others").groupBy("tree", "block").applyInPandas(_top, "tree string, at long, digest string")
         nodes = stored(tops, "tree-tops")
         if nodes.where("at > 0").isEmpty():
             return [*found, nodes]
@@ -120,7 +121,7 @@ def _down(passes: list[DataFrame], above: DataFrame, last) -> DataFrame:
     """Carry the siblings above each tree's top (tree, at, above) down to the nodes of the first pass."""
     for nodes in reversed(passes[:-1]):
         work, schema = last if nodes is passes[0] else (_ways, _WAY)
-        above = (nodes.groupBy("tree", F.floor(F.col("at") / BLOCK).alias("block"))
+        above = (nodes.groupBy("tree", "block")
                  .cogroup(above.withColumnRenamed("at", "block").groupBy("tree", "block")).applyInPandas(work, schema))
     return above
 

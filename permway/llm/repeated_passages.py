@@ -41,7 +41,7 @@ _GRAM = 16
 _PLACES = WIDTH - _GRAM + 1
 _RANGE = -(-_PLACES // 2)
 #: Most different pieces of a key that are compared side by side, and bytes of pieces laid out at once.
-GATHERED = 10_000
+GATHERED = 1_000
 _LAID_OUT = 1 << 23
 _PIECES = "core long, piece long, text binary, at int, windows int, place int"
 
