@@ -73,20 +73,16 @@ def _links(db: Tables) -> DataFrame:
             .unionByName(pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))).distinct())
 
 
-def network_components(db: Tables) -> DataFrame:
-    """Connected parts of the network; each named by its smallest station_id.
+def connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, label) for ``nodes`` (node); parts joined by ``links`` (u, v, in both directions) share their smallest node.
 
     Minimum-label propagation with pointer jumping: every round a node takes
     the smallest label among itself and its neighbours, then the label of its
     label, which roughly halves the remaining distance each round.
     """
-    work_root(db["route"].sparkSession)
-    links = _links(db).checkpoint()
-    nodes = (db["station"].select("station_id")
-             .unionByName(frames.stops(db, ["route_id"]).select("station_id"))
-             .where(F.col("station_id").isNotNull()).distinct())
-    labels = nodes.select(F.col("station_id").alias("node"), F.col("station_id").alias("label"))
-    labels = labels.checkpoint()
+    work_root(nodes.sparkSession)
+    links = links.checkpoint()
+    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     while True:
         pushed = (links.join(labels.withColumnRenamed("node", "u"), "u")
                   .select(F.col("v").alias("node"), "label"))
@@ -99,7 +95,15 @@ def network_components(db: Tables) -> DataFrame:
                    .where(F.col("label") != F.col("old")))
         labels = jumped
         if changed.isEmpty():
-            break
+            return labels
+
+
+def network_components(db: Tables) -> DataFrame:
+    """Connected parts of the network; each named by its smallest station_id."""
+    nodes = (db["station"].select("station_id")
+             .unionByName(frames.stops(db, ["route_id"]).select("station_id"))
+             .where(F.col("station_id").isNotNull()).distinct())
+    labels = connected(nodes.withColumnRenamed("station_id", "node"), _links(db))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label")
             .select(F.col("node").alias("station_id"), F.col("label").alias("component_id"),
