@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from permway.operators import (bookings, capacity, delays, fraud, graph, integrity, maintenance,
-                               network, revenue, sketches, staff)
+from permway.operators import (accounts, bookings, capacity, delays, duty, fraud, graph, integrity,
+                               journeys, maintenance, network, revenue, seating, sketches, staff)
 from permway.sources.tables import open_tables
 
 # Default reporting moment and date of the nightly run.
@@ -430,3 +430,59 @@ def check_types(spark: SparkSession, path: str) -> DataFrame:
 
 def segment_passenger_load(spark: SparkSession, path: str) -> DataFrame:
     return network.segment_passenger_load(open_tables(spark, path))
+
+
+def fastest_journeys(spark: SparkSession, path: str, ready_at: str = "2026-04-10 08:00:00") -> DataFrame:
+    """Earliest planned arrival between all stations for a traveller ready at ``ready_at``."""
+    return journeys.fastest_journeys(open_tables(spark, path), ready_at)
+
+
+def resolve_seat_clashes(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
+    """Give every booked passenger a seat of their own, and write the bookings with their new seats."""
+    from permway.session import new_work_dir
+    from permway.sources.tables import table_path
+    db, store = open_tables(spark, path), store or new_work_dir(spark, "seats")
+    # stored once: the bookings are written from it, and it is returned
+    seating.resolve_seat_clashes(db).write.mode("overwrite").parquet(f"{store}/seat_changes")
+    changes = spark.read.parquet(f"{store}/seat_changes")
+    seating.with_new_seats(db["tickets"], changes).write.mode("overwrite").parquet(table_path(store, "tickets"))
+    return changes
+
+
+def delay_warnings_stream(spark: SparkSession, path: str, min_delay: int = 30) -> DataFrame:
+    """Stream running reports and warn the bookings whose train is late where they board or leave it."""
+    from permway.streaming import feeds, jobs as stream
+    state, out = _stream_folders(spark, "delay-warnings")
+    feeds.run_to_end(stream.delay_warnings_writer(feeds.feed_stream(spark, path, "live_train_status"),
+                                                  open_tables(spark, path)["tickets"], state, out, min_delay))
+    return stream.delay_warnings(spark, out)
+
+
+def passenger_load_forecast(spark: SparkSession, path: str, split: str = "2026-05-01 00:00:00", days_ahead: int = 7) -> DataFrame:
+    """Forecast each later run's passengers, ``days_ahead`` days before it departs."""
+    from permway.operators import models
+    return models.passenger_load_forecast(open_tables(spark, path), split, days_ahead)
+
+
+def duplicate_accounts(spark: SparkSession, path: str) -> DataFrame:
+    return accounts.duplicate_accounts(open_tables(spark, path))
+
+
+def traveller_matches(spark: SparkSession, path: str) -> DataFrame:
+    return accounts.traveller_matches(open_tables(spark, path))
+
+
+def crew_double_duty(spark: SparkSession, path: str) -> DataFrame:
+    return duty.crew_double_duty(open_tables(spark, path))
+
+
+def knock_on_delays(spark: SparkSession, path: str) -> DataFrame:
+    return duty.knock_on_delays(open_tables(spark, path))
+
+
+def build_relational_model(spark: SparkSession, path: str, target_root: str | None = None) -> DataFrame:
+    """Split the feeds into the model's 25 normalised tables and publish them as one set; returns the rows of each."""
+    from permway.session import new_work_dir
+    from permway.sources import relational, storage
+    _, manifest = storage.write_tables(relational.split_feeds(open_tables(spark, path)), target_root or new_work_dir(spark, "relational"))
+    return manifest.withColumnRenamed("rows_written", "rows")

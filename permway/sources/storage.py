@@ -84,10 +84,10 @@ def write_tables(tables: Mapping[str, DataFrame], target_root: str) -> tuple[str
     spark = next(iter(tables.values())).sparkSession
     version = f"{target_root.rstrip('/')}/v-{uuid.uuid4().hex}"
     run_together(lambda n=name: tables[n].write.mode("errorifexists").parquet(table_path(version, n))
-                  for name in FEEDS)
+                  for name in tables)
     counts = reduce(lambda a, b: a.unionByName(b), [
         spark.read.parquet(table_path(version, n)).agg(F.count(F.lit(1)).alias("rows_written"))
-        .select(F.lit(n).alias("table_name"), "rows_written") for n in FEEDS])
+        .select(F.lit(n).alias("table_name"), "rows_written") for n in tables])
     counts.coalesce(1).write.mode("errorifexists").json(f"{version}/{MANIFEST}")
     return version, spark.read.schema(MANIFEST_SCHEMA).json(f"{version}/{MANIFEST}")
 

@@ -97,6 +97,40 @@ def live_status(spark: SparkSession, log: str) -> DataFrame:
         *REPORT_KEY, "delay_minutes", "delay_reason", "reported_time", "status")
 
 
+def delay_warnings_writer(reports: DataFrame, tickets: DataFrame, state: str, log: str, min_delay: int = 30):
+    """Warn the bookings whose train is ``min_delay`` or more minutes late where they board or leave it.
+
+    The state holds the first and the worst such report per run and station,
+    which neither repeats nor the order of arrival change.  A run and station
+    that changed are joined to the stored bookings.  ``issued`` marks the one
+    entry per booking and station that is its warning: all its reports came
+    with this batch, whose time a replay keeps.
+    """
+    late = reports.where(F.col("delay_minutes") >= min_delay).withColumn("batch_time", F.current_timestamp())
+    worst = late.groupBy(*REPORT_KEY).agg(F.min("reported_time").alias("first_reported"), F.max("delay_minutes").alias("worst_delay"),
+                                          (F.min("batch_time") == F.max("batch_time")).alias("issued"))
+    arrival = F.when(F.col("destination_station") != F.col("boarding_station"), F.struct(F.col("destination_station").alias("station_id"), F.lit("arrival").alias("event")))
+    stops = (tickets.select("pnr", "user_id", "schedule_train_id", "schedule_starting_ts", "boarding_station", "destination_station").distinct()
+             .select("pnr", "user_id", "schedule_train_id", "schedule_starting_ts",
+                     F.explode(F.array(F.struct(F.col("boarding_station").alias("station_id"), F.lit("boarding").alias("event")), arrival)).alias("s"))
+             .select("pnr", "user_id", "schedule_train_id", "schedule_starting_ts", "s.*"))
+    write = write_changelog(log)
+
+    def warn(batch: DataFrame, epoch: int) -> None:
+        write(batch.join(stops, REPORT_KEY).select("pnr", "station_id", "user_id", "event", "first_reported", "worst_delay", "issued"), epoch)
+
+    return worst.writeStream.outputMode("update").option("checkpointLocation", state).foreachBatch(warn)
+
+
+def delay_warnings(spark: SparkSession, log: str) -> DataFrame:
+    return read_latest(spark, log, ["pnr", "station_id"], ["user_id", "event", "first_reported", "worst_delay"])
+
+
+def issued_warnings(spark: SparkSession, log: str) -> DataFrame:
+    """The warnings as they were sent: one per booking and station."""
+    return spark.read.parquet(log).where("issued").select("pnr", "station_id", "user_id", "event", "first_reported", "batch_id")
+
+
 PASSENGER_COLUMNS = ["pnr", "passenger_id", "train_id", "coach_code", "seat_number", "name",
                      "gender", "dob", "berth_pref", "schedule_starting_ts", "booking_ts"]
 
@@ -155,6 +189,14 @@ FROM (SELECT *, row_number() OVER (PARTITION BY schedule_train_id, schedule_star
 WHERE rn = 1
 """
 
+DELAY_WARNINGS_STREAM_SQL = """
+SELECT b.pnr, l.station_id, b.user_id, CASE WHEN l.station_id = b.boarding_station THEN 'boarding' ELSE 'arrival' END AS event,
+       min(l.reported_time) AS first_reported, max(l.delay_minutes) AS worst_delay
+FROM (SELECT DISTINCT * FROM tickets) b JOIN live_train_status l ON l.schedule_train_id = b.schedule_train_id
+  AND l.schedule_starting_ts = b.schedule_starting_ts AND l.station_id IN (b.boarding_station, b.destination_station)
+WHERE l.delay_minutes >= 30 GROUP BY ALL
+"""
+
 BOOKING_STREAM_INGEST_SQL = """
 SELECT pnr, p.passenger_id, p.train_id, p.coach_code, p.seat_number, p.name, p.gender, p.dob, p.berth_pref,
        schedule_starting_ts, booking_ts

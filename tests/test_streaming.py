@@ -20,6 +20,7 @@ CASES = [
     ("delay_by_station_hour_stream", stream.DELAY_BY_STATION_HOUR_STREAM_SQL),
     ("live_status_upsert_stream", stream.LIVE_STATUS_UPSERT_STREAM_SQL),
     ("booking_stream_ingest", stream.BOOKING_STREAM_INGEST_SQL),
+    ("delay_warnings_stream", stream.DELAY_WARNINGS_STREAM_SQL),
 ]
 
 
@@ -62,3 +63,18 @@ def test_refund_totals_count_repeats_once_across_restarts(spark, scratch):
     feeds.run_to_end(stream.refund_totals_writer(src, f"{root}/state", f"{root}/log"))
     assert_same_rows(stream.refund_totals(spark, f"{root}/log"), duck_views(data_dir("odd")),
                      stream.REFUND_TOTALS_STREAM_SQL)
+
+
+def test_one_warning_per_booking_and_station_across_restarts(spark, scratch):
+    db = open_tables(spark, data_dir("odd"))
+    reports = db["live_train_status"]
+    root = os.path.join(scratch, f"warnings-{uuid.uuid4().hex[:8]}")
+    # the later half arrives first, then the earlier one with repeats of the first
+    for n, part in enumerate((reports.where("reported_time >= '2026-05-01'"), reports)):
+        part.repartition(3).write.parquet(f"{root}/landing/{n}")
+        source = feeds.folder_stream(spark, f"{root}/landing/*", "live_train_status", max_files_per_trigger=1)
+        feeds.run_to_end(stream.delay_warnings_writer(source, db["tickets"], f"{root}/state", f"{root}/log"))
+    found = stream.delay_warnings(spark, f"{root}/log")
+    assert_same_rows(found, duck_views(data_dir("odd")), stream.DELAY_WARNINGS_STREAM_SQL)
+    issued = stream.issued_warnings(spark, f"{root}/log")
+    assert issued.count() == issued.select("pnr", "station_id").distinct().count() == found.count() > 0
