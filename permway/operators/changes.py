@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permway.operators.capacity import GENERATE_SEATS_SQL, generate_seats
-from permway.operators.integrity import apply_defaults, form_flags
+from permway.operators.integrity import apply_defaults, form_flags, unparsable_rows
 from permway.plans import frames
 from permway.plans.frames import Tables
 from permway.session import work_root
 
-REFUND_REASONS = ("shared_refund_id", "unknown_pnr", "negative_amount")
+REFUND_REASONS = ("shared_refund_id", "unknown_pnr", "negative_amount", "unparsable_value")
 
 
 def record_refunds(db: Tables, refunds: DataFrame, as_of: str | dt.datetime | None = None
@@ -30,8 +30,8 @@ def record_refunds(db: Tables, refunds: DataFrame, as_of: str | dt.datetime | No
     Returns (decisions, accepted rows).  Decisions hold one row per
     refund_id: pnr and refund_amount of the refund (of the row with the
     smaller amount when one id has two different rows), accepted and the
-    first failed reason among shared_refund_id, unknown_pnr and
-    negative_amount.  Several refunds of one booking, or a refund above the
+    first failed reason among unparsable_value (one that doesn't fit its
+    declared type), shared_refund_id, unknown_pnr and negative_amount.  Several refunds of one booking, or a refund above the
     payment, are accepted.
     """
     rows = apply_defaults("ticket_refund", refunds, as_of).distinct()
@@ -40,8 +40,10 @@ def record_refunds(db: Tables, refunds: DataFrame, as_of: str | dt.datetime | No
                    F.min_by(F.struct("pnr", "refund_amount"), "refund_amount").alias("r"))
               .select("refund_id", "n", "r.pnr", "r.refund_amount"))
     known = db["tickets"].select(F.col("pnr").alias("known_pnr")).distinct()
-    j = per_id.join(known, per_id.pnr == known.known_pnr, "left")
-    reason = (F.when(F.col("n") > 1, REFUND_REASONS[0])
+    unfit = unparsable_rows("ticket_refund", refunds).select(F.col("refund_id").cast("string"), F.lit(True).alias("unfit")).distinct()
+    j = per_id.join(known, per_id.pnr == known.known_pnr, "left").join(unfit, "refund_id", "left")
+    reason = (F.when(F.col("unfit"), REFUND_REASONS[3])
+              .when(F.col("n") > 1, REFUND_REASONS[0])
               .when(F.col("known_pnr").isNull(), REFUND_REASONS[1])
               .when(F.col("refund_amount") < 0, REFUND_REASONS[2]))
     decisions = j.select("refund_id", "pnr", "refund_amount", reason.isNull().alias("accepted"),
@@ -213,14 +215,20 @@ def book_tickets(db: Tables, tickets: DataFrame, payments: DataFrame,
 
     Omitted booking and payment times take ``as_of``.  Every booking is
     checked against the stored tables and the rest of the batch (see
-    ``booking_decisions``); an accepted booking adds its ticket row (with
+    ``booking_decisions``) and refused as unparsable_value if a value of it or
+    of its payment doesn't fit its declared type; an accepted booking adds its ticket row (with
     its passengers) and its payment, a rejected one adds nothing.  Returns
     the new tables and the decisions.
     """
     work_root(tickets.sparkSession)
     t = apply_defaults("tickets", tickets, as_of)
     p = apply_defaults("payment", payments, as_of)
-    decisions = booking_decisions(db, t, p, against_stored=True).checkpoint()
+    unpaid = unparsable_rows("payment", payments).select(F.col("transaction_id").cast("string"))
+    unfit = (unparsable_rows("tickets", tickets).select(F.col("pnr").cast("string"))
+             .unionByName(t.join(unpaid, "transaction_id", "left_semi").select("pnr")).distinct().withColumn("unfit", F.lit(True)))
+    reason = F.when(F.col("unfit"), "unparsable_value").otherwise(F.col("reason"))
+    decisions = (booking_decisions(db, t, p, against_stored=True).join(unfit, "pnr", "left")
+                 .select("pnr", reason.isNull().alias("accepted"), reason.alias("reason")).checkpoint())
     new_t, new_p, _ = accepted_bookings(t, p, decisions)
     return (db.replace(tickets=db["tickets"].unionByName(new_t),
                        payment=db["payment"].unionByName(new_p)), decisions)

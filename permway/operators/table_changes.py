@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permway.operators.capacity import generate_seats
-from permway.operators.integrity import _not_null_flags, _range_flags, apply_defaults, form_flags
+from permway.operators.integrity import _not_null_flags, _range_flags, apply_defaults, form_flags, type_problems
 from permway.sources import rules
 from permway.sources.schemas import SCHEMAS
 from permway.sources.tables import Tables
@@ -38,6 +38,13 @@ def _empty_rejects(spark) -> DataFrame:
     return spark.createDataFrame([], "table_name string, rule string, target string, row_key string")
 
 
+def _blocked(df: DataFrame, table: str, name: str, lst: str | None, child: list, gone: DataFrame) -> DataFrame:
+    """The rows of a table, by primary key, that refer to a value of ``gone`` (some of k0..kn)."""
+    refs = _ref_values(df.withColumn("_rid", _key_json(table)), lst, child).join(gone, gone.columns, "left_semi")
+    return refs.select(F.lit(table).alias("table_name"), F.lit("blocked_by").alias("rule"), F.lit(name).alias("target"),
+                       F.col("_rid").alias("row_key")).distinct()
+
+
 def _ref_values(df: DataFrame, lst: str | None, child: list) -> DataFrame:
     """(_rid, k0..kn) reference values of each row, exploding a list if needed."""
     if lst is None:
@@ -95,7 +102,8 @@ def append_rows(db: Tables, batches: Mapping[str, DataFrame], as_of: str | dt.da
                 strict: bool = False) -> tuple[Tables, DataFrame]:
     """Append batches to several tables, parents before children.
 
-    Each batch gets the table's defaults, then every rule: required values,
+    Each batch gets the table's defaults, then every rule: values that fit
+    their types, required values,
     value ranges, primary and alternate keys against stored and incoming
     rows, and references against the stored tables plus the rows of parent
     batches accepted earlier in the same call.  Rows breaking any rule are
@@ -110,9 +118,13 @@ def append_rows(db: Tables, batches: Mapping[str, DataFrame], as_of: str | dt.da
     for table in rules.PARENT_ORDER:
         if table not in batches:
             continue
-        rows = (apply_defaults(table, batches[table], as_of)
-                .withColumn("_rid", F.monotonically_increasing_id()).checkpoint())
-        bad = _batch_rejects(current, table, rows)
+        delivered = batches[table].withColumns({"_rid": F.monotonically_increasing_id(), "_problems": type_problems(table, batches[table])})
+        rows = apply_defaults(table, delivered, as_of, keep=("_rid", "_problems")).checkpoint()
+        unfit = (rows.select("_rid", F.explode("_problems").alias("p")).where("p.problem in ('unparsable', 'overflow')")
+                 .select("_rid", F.lit("type").alias("rule"), F.col("p.column_name").alias("target")).distinct())
+        rows = rows.drop("_problems")
+        # a value that doesn't fit became NULL, so its row may break other rules too
+        bad = unfit.unionByName(_batch_rejects(current, table, rows)).checkpoint()  # child tables need not check their parents again
         rejects.append(bad.join(rows, "_rid").select(F.lit(table).alias("table_name"), "rule",
                                                      "target", _key_json(table).alias("row_key")))
         accepted = rows.join(bad.select("_rid").distinct(), "_rid", "left_anti").drop("_rid")
@@ -180,11 +192,7 @@ def delete_rows(db: Tables, table: str, keys: DataFrame) -> tuple[Tables, DataFr
         keys_ = [f"k{i}" for i in range(len(child))]
         removed = (_parent_values(db, parent, pfields)
                    .join(_parent_values(new_db, parent, pfields), keys_, "left_anti"))
-        rows = new_db[t].withColumn("_rid", F.monotonically_increasing_id())
-        refs = _ref_values(rows, lst, child).join(removed, keys_, "left_semi").select("_rid").distinct()
-        blockers.append(rows.join(refs, "_rid", "left_semi")
-                        .select(F.lit(t).alias("table_name"), F.lit("blocked_by").alias("rule"),
-                                F.lit(name).alias("target"), _key_json(t).alias("row_key")))
+        blockers.append(_blocked(new_db[t], t, name, lst, child, removed))
     found = _union(blockers) or _empty_rejects(keys.sparkSession)
     found = found.checkpoint()
     if not found.isEmpty():
@@ -261,11 +269,7 @@ def rekey(db: Tables, key: str, mapping: DataFrame) -> tuple[Tables, DataFrame]:
         at = pfields.index(p_col)
         if lst is None and (t, child[at]) in cascaded:
             continue
-        rows = db[t].withColumn("_rid", F.monotonically_increasing_id())
-        refs = _ref_values(rows, lst, child).join(m.select(F.col("_old").alias(f"k{at}")), f"k{at}", "left_semi")
-        problems.append(rows.join(refs.select("_rid").distinct(), "_rid", "left_semi")
-                        .select(F.lit(t).alias("table_name"), F.lit("blocked_by").alias("rule"),
-                                F.lit(name).alias("target"), _key_json(t).alias("row_key")))
+        problems.append(_blocked(db[t], t, name, lst, child, m.select(F.col("_old").alias(f"k{at}"))))
     found = _union(problems).checkpoint()
     if not found.isEmpty():
         return db, found

@@ -158,3 +158,16 @@ def test_malformed_bookings_are_refused(spark):
         assert {r.reason for r in decisions.collect()} == {reason}
         new_db, rejects = table_changes.append_rows(stored, {"payment": pay, "tickets": batch})
         assert rejects.where(F.col("rule") == rule).count() > 0 and new_db["tickets"].count() == stored["tickets"].count()
+
+
+def test_a_value_that_does_not_fit_rejects_only_its_row(spark):
+    db = _db(spark)
+    pnr = db["tickets"].first().pnr
+    refunds = spark.createDataFrame([("new-1", pnr, "X", "12 rupees"), ("new-2", pnr, "X", "12.50")], "refund_id string, pnr string, reason_code string, refund_amount string")
+    new_db, rejects = table_changes.append_rows(db, {"ticket_refund": refunds}, as_of="2026-05-01 12:00:00")
+    assert {(r.rule, r.target) for r in rejects.where("row_key like '%new-1%'").collect()} >= {("type", "refund_amount")}
+    assert rejects.where("row_key not like '%new-1%'").isEmpty()
+    assert [r.refund_id for r in new_db["ticket_refund"].where("refund_id like 'new-%'").collect()] == ["new-2"]
+    decisions, accepted = changes.record_refunds(db, refunds)
+    assert {r.refund_id: r.reason for r in decisions.collect()} == {"new-1": "unparsable_value", "new-2": None}
+    assert [r.refund_id for r in accepted.collect()] == ["new-2"]
