@@ -26,19 +26,20 @@ _SLICE = 500_000
 
 
 @lru_cache(maxsize=1)
-def _folding() -> np.ndarray:
-    """Code point to its lower-case letter, marks as they are, anything else to a space."""
-    table = np.full(0x110000, 32, dtype=np.uint32)
+def _folding() -> tuple[np.ndarray, np.ndarray]:
+    """Code point to its lower-case letter, marks as they are, anything else to a space; and which code points are letters."""
+    table, letters = np.full(0x110000, 32, dtype=np.uint32), np.zeros(0x110000, dtype=bool)
     for cp in range(0x110000):
         kind = unicodedata.category(chr(cp))[0]
         if kind in "LM":
             table[cp] = ord(chr(cp).lower()[0]) if kind == "L" else cp
-    return table
+            letters[table[cp]] |= kind == "L"
+    return table, letters
 
 
 def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed trigrams of all texts in a row, where each text's start, and which texts have a letter."""
-    table = _folding()
+    table, letters = _folding()
     # a space on either side, so that words at the ends look like any other and every text has a trigram
     parts = [table[np.frombuffer(f"  {t}  ".encode("utf-32-le", "replace"), dtype=np.uint32)] for t in texts]
     sizes = np.array([len(p) for p in parts])
@@ -47,7 +48,7 @@ def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     space = chars == 32
     keep = np.ones(len(chars), dtype=bool)
     keep[1:] = ~(space[1:] & space[:-1]) | (owner[1:] != owner[:-1])
-    lettered = np.bincount(owner[~space], minlength=len(texts)) > 0
+    lettered = np.bincount(owner[letters[chars]], minlength=len(texts)) > 0
     chars, owner = chars[keep].astype(np.uint64), owner[keep]
     h = chars.copy()
     for back in (1, 2):

@@ -91,24 +91,31 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2, files:
     ``files`` ranges of doc_id (as many as shuffle partitions unless given)
     follow each other; a null doc_id comes first.
     """
-    @F.pandas_udf("n_tokens long, blocks binary, block_starts array<int>")
-    def packed(texts: pd.Series) -> pd.DataFrame:
+    files = files or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = docs.agg(F.percentile_approx("doc_id", [i / files for i in range(1, files)] or [0.5], 10_000)).first()[0] or []
+    cuts = np.unique(np.array(cuts, dtype=np.int64))
+
+    @F.pandas_udf("file int, n_tokens long, blocks binary, block_starts array<int>")
+    def packed(texts: pd.Series, doc_ids: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts.where(texts.notna(), None):
             ids = np.append(encode(text, tokenizer), np.uint32(end_id))
             blocks = [pack_block(ids[i:i + BLOCK]) for i in range(0, len(ids), BLOCK)]
             rows.append((len(ids), b"".join(blocks), np.cumsum([0, *map(len, blocks[:-1])])))
-        return pd.DataFrame(rows, columns=["n_tokens", "blocks", "block_starts"])
+        out = pd.DataFrame(rows, columns=["n_tokens", "blocks", "block_starts"])
+        out.insert(0, "file", np.searchsorted(cuts, doc_ids.to_numpy()))
+        return out
 
-    files = files or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = docs.agg(F.percentile_approx("doc_id", [i / files for i in range(1, files)] or [0.5], 10_000)).first()[0] or []
-    file = F.lit(0)
-    for low in sorted(set(cuts)):
-        file += F.coalesce(F.col("doc_id") > low, F.lit(False)).cast("int")
-    (docs.select("doc_id", file.alias("file"), packed("text").alias("p")).select("file", "doc_id", "p.*")
+    lowest = F.coalesce("doc_id", F.lit(-(1 << 63)))
+    (docs.select("doc_id", packed("text", lowest).alias("p")).select("p.file", "doc_id", "p.n_tokens", "p.blocks", "p.block_starts")
      .repartition(files, "file").sortWithinPartitions("file", "doc_id").write.partitionBy("file").parquet(folder))
 
 
+def read(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of a folder written by ``write``; none if it had no documents."""
+    return spark.read.schema("doc_id long, n_tokens long, blocks binary, block_starts array<int>, file int").parquet(folder)
+
+
 def with_starts(rows: DataFrame) -> DataFrame:
     """Add ``start``, the ids of all documents before, to rows that have the files' file, doc_id and n_tokens."""
     sizes = rows.groupBy("file").agg(F.sum("n_tokens").alias("size"))
@@ -134,5 +141,5 @@ def token_file_index(spark: SparkSession, path: str, tokenizer: str | None = Non
         ids = [unpack(b, s) for b, s in zip(blocks, starts)]
         return pd.DataFrame({"n_tokens": [len(x) for x in ids], "ids_crc32": [zlib.crc32(x.astype("<u4").tobytes()) for x in ids]})
 
-    rows = spark.read.parquet(folder).select("file", "doc_id", described("blocks", "block_starts").alias("d")).select("file", "doc_id", "d.*")
+    rows = read(spark, folder).select("file", "doc_id", described("blocks", "block_starts").alias("d")).select("file", "doc_id", "d.*")
     return with_starts(stored(rows, "token-index")).select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -26,14 +26,36 @@ def test_every_pair_within_four_bits_shares_a_key():
         assert all(set(x) & set(y) for x, y in zip(ka.tolist(), kb.tolist()))
 
 
-def test_links_equal_those_of_all_pairs(spark):
+def plain_groups(prints):
+    """The smallest fingerprint reachable from each over pairs within four bits, for all that have such a pair."""
+    group = {p: p for p in prints}
+
+    def top(p):
+        while group[p] != p:
+            p = group[p]
+        return p
+
+    linked = set()
+    for a, b in combinations(sorted(prints), 2):
+        if (a ^ b).bit_count() <= 4:
+            linked |= {a, b}
+            low, high = sorted((top(a), top(b)))
+            group[high] = low
+    return {p: top(p) for p in linked}
+
+
+def test_groups_equal_those_of_all_pairs(spark):
     rng = random.Random(4)
     prints = {rng.getrandbits(63) for _ in range(40)}
+    flipped = lambda p, n: p ^ sum(1 << b for b in rng.sample(range(63), n))
     for p in list(prints):
-        for n in (1, 3, 4, 5):
-            prints.add(p ^ sum(1 << b for b in rng.sample(range(63), n)))
-    links = simhash.near_links(spark.createDataFrame([(p,) for p in prints], "fp long")).distinct().collect()
-    assert {tuple(r) for r in links} == {(a, b) for a, b in combinations(sorted(prints), 2) if (a ^ b).bit_count() <= 4}
+        prints |= {flipped(p, n) for n in (1, 3, 4, 5)}
+    # two crowds whose middles are eight bits apart, so that some of their members link and most do not
+    middle = rng.getrandbits(63)
+    for m in (middle, flipped(middle, 8)):
+        prints |= {flipped(m, rng.choice((1, 2, 3, 4, 5, 6))) for _ in range(150)}
+    got = dict(map(tuple, simhash.near_groups(spark.createDataFrame([(p,) for p in prints], "fp long")).collect()))
+    assert got == plain_groups(prints)
 
 
 def test_components_of_a_long_chain(spark):

@@ -30,6 +30,12 @@ def test_texts_without_letters_have_no_language(spark, documents):
     assert all(0 <= r.p.score <= 1 for r in rows)
 
 
+def test_marks_and_signs_are_no_letters(spark, documents):
+    label = language_id.predict(spark, language_id.train(documents([(1, "the house", "en")])))
+    rows = documents([(1, "❤️ 12"), (2, "1️⃣"), (3, "\u0301"), (4, "é ❤️")])
+    assert {r.doc_id for r in rows.select("doc_id", label("text").alias("l")).where("l.lang = 'und'").collect()} == {1, 2, 3}
+
+
 def test_texts_in_unknown_languages_go(documents):
     rng = random.Random(3)
     known = [(i, _text(rng, lang), lang) for i, lang in enumerate(["en", "de"] * 40)]

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import os
+import time
 from collections import Counter
 
 import numpy as np
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -57,6 +59,26 @@ def test_files_keep_the_order_of_documents(spark, documents, scratch):
     assert all(len(token_files.unpack(r.blocks, r.block_starts)) == r.n_tokens for r in rows)
 
 
+def test_many_files_and_none(spark, documents, scratch):
+    tokenizer = os.path.join(FOLDER, "word_bpe_49k.json")
+    token_files.write(documents([*((i, f"text {i}") for i in range(700)), (None, "first")]), f"{scratch}/many-token-files", tokenizer, files=600)
+    rows = token_files.with_starts(token_files.read(spark, f"{scratch}/many-token-files")).orderBy("start").collect()
+    assert [r.doc_id for r in rows] == [None, *range(700)] and len({r.file for r in rows}) > 300
+    token_files.write(documents([]), f"{scratch}/no-token-files", tokenizer)
+    assert token_files.with_starts(token_files.read(spark, f"{scratch}/no-token-files")).count() == 0
+
+
+def test_long_words_equal_the_library_and_take_seconds():
+    rng, start = np.random.default_rng(1), time.monotonic()
+    library = tiktoken.Encoding("ranks", pat_str=r" ?\p{L}+", mergeable_ranks=byte_bpe._words(RANKS).ranks, special_tokens={})
+    for size in (65, 80, 700, 5000):
+        for letters in ("a", "ab", "aeinst", "éß中"):
+            word = "".join(rng.choice(list(letters), size))
+            assert byte_bpe.encode_text(word, RANKS).tolist() == library.encode_ordinary(word)
+    assert byte_bpe.decode_ids(byte_bpe.encode_text("a" * 1_000_000, RANKS), RANKS) == b"a" * 1_000_000
+    assert time.monotonic() - start < 60
+
+
 def test_totals_follow_signed_changes_once(spark, documents, scratch):
     store = os.path.join(scratch, "totals")
     first, gone = documents(ODD), documents(ODD[4:5])
