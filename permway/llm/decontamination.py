@@ -148,6 +148,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> Data
                     for hashes, slot, first in templates:
                         rows += _rows(doc, n, hashes, np.flatnonzero(known[hashes >> _HEAD] & (hashes != 0)), words, slot, first)
             yield pd.DataFrame(rows, columns=["row", "at", "hash", "slots"])
+        _codes.clear()  # later tasks in this process have other work
 
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     found = texts.mapInPandas(find, _FOUND).select(F.col("row").alias("doc_id"), F.col("at").alias("there"), "hash", F.col("slots").alias("theirs"))

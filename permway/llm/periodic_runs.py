@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from permway.llm.components import slices
+
 LEAST_WORDS = 6
 LEAST_PERIODS = 4
-#: Bytes of text that are searched together.
-_TOGETHER = 1 << 20
 _FAR = np.iinfo(np.int64).max // 8
 _RUN = StructType([StructField(n, LongType()) for n in ("start", "length", "period")])
 _ARROW_RUN = pa.struct([(n, pa.int64()) for n in ("start", "length", "period")])
@@ -189,18 +189,13 @@ def with_runs(docs: DataFrame) -> DataFrame:
     schema = StructType([*docs.schema.fields, StructField("n_words", LongType()), StructField("runs", ArrayType(_RUN)), StructField("collapsed", StringType())])
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(own.index("text"))
-            sizes = np.cumsum([0, *(t.as_py() or 0 for t in pa.compute.binary_length(texts))]) // _TOGETHER
-            cuts = [0, *(np.flatnonzero(np.diff(sizes[:-1])) + 1).tolist(), len(texts)]
-            for low, high in zip(cuts, cuts[1:]):
-                if low == high:
-                    continue
-                found = list(_searched([t or b"" for t in texts[low:high].cast(pa.binary()).to_pylist()]))
-                flat = np.array([r for _, runs, _ in found for r in runs], dtype=np.int64).reshape(-1, 3)
-                runs = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(r) for _, r, _ in found)]), pa.int32()),
-                                                pa.StructArray.from_arrays([pa.array(flat[:, i]) for i in range(3)], fields=list(_ARROW_RUN)))
-                columns = [pa.array([n for n, _, _ in found], pa.int64()), runs, pa.array([c for _, _, c in found], pa.binary()).cast(pa.string())]
-                yield pa.RecordBatch.from_arrays([*batch.slice(low, high - low).columns, *columns], names=[*own, "n_words", "runs", "collapsed"])
+        for batch in slices(batches, own.index("text")):
+            texts = batch.column(own.index("text")).cast(pa.binary())
+            found = list(_searched([t or b"" for t in texts.to_pylist()]))
+            flat = np.array([r for _, runs, _ in found for r in runs], dtype=np.int64).reshape(-1, 3)
+            runs = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(r) for _, r, _ in found)]), pa.int32()),
+                                            pa.StructArray.from_arrays([pa.array(flat[:, i]) for i in range(3)], fields=list(_ARROW_RUN)))
+            columns = [pa.array([n for n, _, _ in found], pa.int64()), runs, pa.array([c for _, _, c in found], pa.binary()).cast(pa.string())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*own, "n_words", "runs", "collapsed"])
 
     return docs.mapInArrow(searched, schema)
