@@ -114,16 +114,33 @@ def golay_keys(prints: np.ndarray) -> np.ndarray:
     return np.concatenate(keys, axis=1)
 
 
-def near_links(prints: DataFrame) -> DataFrame:
-    """(a, b) for all pairs of different fingerprints (column ``fp``) at most four bits apart, some repeated."""
+def near_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(fp, group) for all fingerprints (column ``fp``, distinct) that others are at most ``max_bits`` bits away from.
+
+    Under every key, fingerprints are compared with the smallest and the
+    largest only, and each keeps one link to either kind, so that a group
+    gives links in proportion to its size; what links is merged.  Then the
+    fingerprints that share a key but are still in different groups are
+    compared with each other, so that no link is lost.
+    """
     @F.pandas_udf("array<long>")
     def keys(fp: pd.Series) -> pd.Series:
         return pd.Series(list(golay_keys(fp.to_numpy(dtype=np.int64))))
 
-    keyed = prints.select("fp", F.explode(F.array_distinct(keys("fp"))).alias("key"))
-    a, b = keyed.withColumnRenamed("fp", "a"), keyed.withColumnRenamed("fp", "b")
-    return (a.join(b, (a["key"] == b["key"]) & (a["a"] < b["b"]) & (F.bit_count(a["a"].bitwiseXOR(b["b"])) <= MAX_BITS))
-            .select("a", "b"))
+    # dealt once by key, for the aggregate and the join alike: most keys occur once
+    keyed = prints.select("fp", F.explode(F.array_distinct(keys("fp"))).alias("key")).repartition("key")
+    ends = keyed.groupBy("key").agg(F.min("fp").alias("least"), F.max("fp").alias("most")).where("least < most")
+    shared = stored(keyed.join(ends, "key"), "shared-keys")
+    near = lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_bits
+    linked = shared.groupBy("fp").agg(*[pick(F.when((F.col(c) != F.col("fp")) & near(F.col(c), F.col("fp")), F.col(c))).alias(c) for pick, c in ((F.min, "least"), (F.max, "most"))])
+    links = stored(linked.select(F.col("fp").alias("a"), F.explode(F.array("least", "most")).alias("b")).where("b is not null"), "near-links")
+    merged = components(links).withColumnRenamed("node", "fp")
+    placed = shared.select("fp", "key").join(merged, "fp", "left").select("fp", "key", F.coalesce("component", "fp").alias("group"))
+    apart = placed.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("key")
+    left = stored(placed.join(apart, "key"), "groups-apart")
+    a, b = (left.select("key", F.col("fp").alias(x), F.col("group").alias(f"group_{x}")) for x in "ab")
+    missed = a.join(b, (a["key"] == b["key"]) & (a["group_a"] < b["group_b"]) & near(a["a"], b["b"])).select("a", "b").distinct()
+    return components(links.union(missed)).toDF("fp", "group")
 
 
 def near_duplicates(docs: DataFrame, size: int = 4) -> DataFrame:
@@ -134,12 +151,9 @@ def near_duplicates(docs: DataFrame, size: int = 4) -> DataFrame:
     """
     prints = stored(docs.select("doc_id", fingerprint(size)("text").alias("fp")), "simhash")
     nodes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "prints")
-    links = near_links(nodes.select("fp")).distinct()
-    first = nodes.select(F.col("fp").alias("a"), F.col("first").alias("x")), nodes.select(F.col("fp").alias("b"), F.col("first").alias("y"))
-    named = links.join(first[0], "a").join(first[1], "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
-    groups = components(named).withColumnRenamed("node", "first")
-    nodes = nodes.join(groups, "first", "left").select("fp", F.coalesce("component", "first").alias("component_id"))
-    return prints.join(nodes, "fp").select("doc_id", "fp", "component_id")
+    nodes = nodes.join(near_groups(nodes.select("fp")), "fp", "left").select("fp", "first", F.coalesce("group", "fp").alias("group"))
+    named = nodes.groupBy("group").agg(F.min("first").alias("component_id"))
+    return prints.join(nodes.join(named, "group").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
 
 
 def document_groups(spark: SparkSession, path: str) -> DataFrame:
