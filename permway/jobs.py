@@ -229,6 +229,9 @@ def station_reachability(spark: SparkSession, path: str) -> DataFrame:
 def network_components(spark: SparkSession, path: str) -> DataFrame:
     return graph.network_components(open_tables(spark, path))
 
+def critical_stations(spark: SparkSession, path: str) -> DataFrame:
+    return graph.critical_stations(open_tables(spark, path))
+
 def pnr_details(spark: SparkSession, path: str, as_of: str = REPORT_MOMENT) -> DataFrame:
     return bookings.pnr_details(open_tables(spark, path), as_of=as_of)
 

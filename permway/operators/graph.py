@@ -1,6 +1,6 @@
-"""Network graph jobs: fewest trains between stations and connected parts.
+"""Network graph jobs: fewest trains between stations, connected parts, and stations that hold them together.
 
-Both are iterative: a driver loop runs one distributed step per round and
+All are iterative: a driver loop runs one distributed step per round and
 stops when a round changes nothing.  State between rounds is checkpointed
 to the session's checkpoint folder so lineage stays short and a lost
 executor only recomputes the current round.
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from permway.plans import frames
@@ -110,6 +110,95 @@ def network_components(db: Tables) -> DataFrame:
                     "component_size"))
 
 
+def _spanning_tree(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, parent) of a shortest-path tree in every part; its root, the node that names the part, has none.
+
+    Every round reaches the next ring of nodes, so there are as many rounds as
+    links on the longest shortest path from a root.
+    """
+    rings = [labels.where("node = label").select("node", F.lit(None).cast("string").alias("parent")).checkpoint()]
+    seen = last = rings[0]
+    while True:
+        found = links.join(last.select(F.col("node").alias("u")), "u").groupBy(F.col("v").alias("node")).agg(F.min("u").alias("parent"))
+        # a neighbour of a ring lies in it, in the ring before or in the next one
+        last = found.join(seen.select("node"), "node", "left_anti").checkpoint()
+        if last.isEmpty():
+            return reduce(DataFrame.unionByName, rings).checkpoint()
+        seen = rings[-1].unionByName(last)
+        rings.append(last)
+
+
+def _ancestors(tree: DataFrame) -> list[DataFrame]:
+    """(node, up) tables leading 1, 2, 4, ... steps towards the root, as far as any node has such an ancestor."""
+    steps = [tree.where("parent IS NOT NULL").select("node", F.col("parent").alias("up")).checkpoint()]
+    while not steps[-1].isEmpty():
+        further = steps[-1].select(F.col("node").alias("up"), F.col("up").alias("top"))
+        steps.append(steps[-1].join(further, "up").select("node", F.col("top").alias("up")).checkpoint())
+    return steps[:-1]
+
+
+def _over_subtrees(values: DataFrame, steps: list[DataFrame], **folds) -> DataFrame:
+    """``values`` (node and the columns named in ``folds``), each folded over the node and all below it.
+
+    After k steps a node's value covers the 2^k levels from it downwards; the
+    next step adds the values of the nodes 2^k levels below.
+    """
+    for step in steps:
+        below = step.join(values, "node").drop("node").withColumnRenamed("up", "node")
+        values = values.unionByName(below).groupBy("node").agg(*[fold(c).alias(c) for c, fold in folds.items()]).checkpoint()
+    return values
+
+
+def critical_stations(db: Tables) -> DataFrame:
+    """Stations whose closure splits their part of the network, with the number of parts left and of stations cut off.
+
+    No station is closed for a trial.  A spanning tree is numbered so that
+    everything below a node has the numbers that follow its own.  Links
+    beside the tree then tell which neighbouring tree links lie on a common
+    circle; those form blocks, which stay in one piece whichever station
+    closes.  A closed station leaves one part for each block that it is in,
+    and subtree sizes give the size of each part.  Rounds grow with the
+    longest shortest path, and no step holds more than a station's own links.
+    """
+    links = _links(db).checkpoint()
+    labels = connected(links.select(F.col("u").alias("node")).distinct(), links)
+    tree = _spanning_tree(labels, links)
+    steps = _ancestors(tree)
+    sizes = _over_subtrees(tree.select("node", F.lit(1).cast("bigint").alias("size")), steps, size=F.sum)
+
+    # a node's number: one more than its parent's, plus the sizes of the siblings before it
+    before = F.sum("size").over(Window.partitionBy("parent").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    places = tree.where("parent IS NOT NULL").join(sizes, "node").select("node", (before + 1).alias("number"))
+    places = places.unionByName(tree.where("parent IS NULL").select("node", F.lit(0).cast("bigint").alias("number"))).checkpoint()
+    for step in steps:
+        above = step.join(places.withColumnRenamed("node", "up"), "up").select("node", F.col("number").alias("more"))
+        places = places.join(above, "node", "left").select("node", (F.col("number") + F.coalesce("more", F.lit(0))).alias("number")).checkpoint()
+
+    reach = (links.join(places.withColumnRenamed("node", "v"), "v").groupBy(F.col("u").alias("node"))
+             .agg(F.min("number").alias("low"), F.max("number").alias("high")))
+    reach = _over_subtrees(reach, steps, low=F.min, high=F.max)
+    nodes = tree.join(sizes, "node").join(places, "node").join(reach, "node").checkpoint()
+
+    # tree links are named by their lower node; those on a common circle get connected
+    parents = nodes.where("parent IS NOT NULL").select(F.col("node").alias("parent"), F.col("number").alias("first"), (F.col("number") + F.col("size")).alias("end"))
+    upward = nodes.select("node", "parent", "low", "high").join(parents, "parent").where("low < first OR high >= end").select(F.col("node").alias("u"), F.col("parent").alias("v"))
+    in_tree = tree.where("parent IS NOT NULL").select(F.col("node").alias("u"), F.col("parent").alias("v"))
+    beside = links.join(in_tree, ["u", "v"], "left_anti").join(in_tree.toDF("v", "u"), ["u", "v"], "left_anti")
+    circles = beside.unionByName(upward).unionByName(upward.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    blocks = connected(in_tree.select(F.col("u").alias("node")), circles).withColumnRenamed("label", "block")
+
+    # below a station, one part for each block; those in the block that leads upwards belong to the rest
+    down = nodes.join(blocks, "node").groupBy(F.col("parent").alias("node"), "block").agg(F.sum("size").alias("part"))
+    apart = (down.join(blocks.withColumnRenamed("block", "up_block"), "node", "left").where("up_block IS NULL OR block <> up_block")
+             .groupBy("node").agg(F.count(F.lit(1)).alias("below"), F.sum("part").alias("cut"), F.max("part").alias("largest")))
+    whole = nodes.where("parent IS NULL").select(F.col("node").alias("label"), F.col("size").alias("total"))
+    rest = F.col("total") - 1 - F.col("cut")
+    return (apart.join(labels, "node").join(whole, "label")
+            .select(F.col("node").alias("station_id"), (F.col("below") + F.when(rest > 0, 1).otherwise(0)).alias("parts"),
+                    (F.col("total") - 1 - F.greatest("largest", rest)).alias("cut_off"))
+            .where("parts >= 2"))
+
+
 NETWORK_COMPONENTS_SQL = """
 WITH RECURSIVE st AS (SELECT route_id, unnest(stops) AS s FROM route),
 o AS (SELECT route_id, s.station_id AS station_id,
@@ -138,3 +227,17 @@ bfs(origin, station_id, trips) AS (
 SELECT origin AS from_station_id, station_id AS to_station_id, min(trips)::INTEGER AS min_trips
 FROM bfs WHERE origin <> station_id GROUP BY ALL
 """
+
+CRITICAL_STATIONS_SQL = """
+WITH RECURSIVE o AS (SELECT s.station_id AS u, lead(s.station_id) OVER (PARTITION BY route_id ORDER BY s.visiting_order) AS v
+                     FROM (SELECT route_id, unnest(stops) AS s FROM route)),
+e AS (SELECT u, v FROM o WHERE u <> v UNION SELECT v, u FROM o WHERE u <> v),
+n AS (SELECT DISTINCT u AS node FROM e),
+whole(node, reach) AS (SELECT node, node FROM n UNION SELECT w.node, e.v FROM whole w JOIN e ON e.u = w.reach),
+walk(closed, node, reach) AS (SELECT w.node, w.reach, w.reach FROM whole w WHERE w.node <> w.reach
+                              UNION SELECT w.closed, w.node, e.v FROM walk w JOIN e ON e.u = w.reach WHERE e.v <> w.closed),
+part AS (SELECT closed, name, count(*) AS size
+         FROM (SELECT closed, node, min(reach COLLATE C) AS name FROM walk GROUP BY ALL) GROUP BY ALL)
+SELECT closed AS station_id, count(*)::BIGINT AS parts, (sum(size) - max(size))::BIGINT AS cut_off
+FROM part GROUP BY closed HAVING count(*) >= 2
+"""

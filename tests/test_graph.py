@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import Row
 
@@ -18,6 +20,7 @@ def test_graph_jobs_match_recursive_sql(spark, folder):
     con = duck_views(data_dir(folder))
     assert_same_rows(graph.network_components(db), con, graph.NETWORK_COMPONENTS_SQL)
     assert_same_rows(graph.station_reachability(db), con, graph.STATION_REACHABILITY_SQL)
+    assert_same_rows(graph.critical_stations(db), con, graph.CRITICAL_STATIONS_SQL)
 
 
 def _network(spark, routes, stations):
@@ -49,3 +52,40 @@ def test_components_name_by_smallest_station(spark):
            for r in graph.network_components(db).collect()}
     assert got == {"A": ("A", 1), "B": ("B", 2), "C": ("B", 2), "D": ("D", 3), "E": ("D", 3),
                    "F": ("D", 3), "G": ("G", 1)}
+
+
+def _split_by(links, closed):
+    """Sizes of the parts that closing a station leaves of its part of the network, by plain search."""
+    seen, sizes = {closed}, []
+    for start in sorted(links[closed]):
+        found, open_ends = 0, [start] if start not in seen else []
+        seen.add(start)
+        while open_ends:
+            found += 1
+            new = links[open_ends.pop()] - seen
+            seen |= new
+            open_ends += new
+        sizes += [found] if found else []
+    return sizes
+
+
+def test_critical_stations_equal_closing_each_in_turn(spark):
+    pick = random.Random(1)
+    # loose chains and circles, a station listed twice in a row, a line of nine stops, one of two, and one stop alone
+    routes = {f"r{i}": [f"S{pick.randrange(70):02d}" for _ in range(pick.randint(2, 4))] for i in range(32)}
+    routes |= {"line": [f"L{i}" for i in range(9)], "circle": ["C1", "C2", "C3", "C1"], "spur": ["C3", "C3", "D"],
+               "two": ["X", "Y"], "back": ["Y", "X"], "one": ["Z"]}
+    links = {}
+    for stops in routes.values():
+        for a, b in zip(stops, stops[1:]):
+            if a != b:
+                links.setdefault(a, set()).add(b)
+                links.setdefault(b, set()).add(a)
+    parts = {s: _split_by(links, s) for s in links}
+    expected = {(s, len(p), sum(p) - max(p)) for s, p in parts.items() if len(p) > 1}
+    got = graph.critical_stations(_network(spark, routes, ["E"])).collect()
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
+def test_no_routes_no_critical_stations(spark):
+    assert graph.critical_stations(_network(spark, {}, ["A"])).isEmpty()
