@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from permway.functions import duck
@@ -214,52 +214,48 @@ FROM train WHERE total_coaches IS DISTINCT FROM coalesce(len(coaches), 0)
 """
 
 
-def _route_stop_lists(db: Tables) -> DataFrame:
-    """(route_id, stations): each station of a route with its first place in the visiting order."""
-    first = (frames.stops(db).where("station_id IS NOT NULL AND visiting_order IS NOT NULL")
-             .groupBy("route_id", "station_id").agg(F.min("visiting_order").alias("at")))
-    return first.groupBy("route_id").agg(F.sort_array(F.collect_list(F.struct("at", "station_id"))).alias("stations"))
-
-
 def leg_seat_availability(db: Tables) -> DataFrame:
     """Free seats per run, coach and pair of stops, counting only bookings whose legs overlap the pair.
 
-    Of the passengers of a coach, those who leave by the pair's first stop or
-    board at or after its last don't overlap; both are counted per stop, so
-    that no booking is compared with every pair.  A booking whose stations
-    aren't on the run's route in that order holds its seat all the way.
+    Going along the run, every coach has running sums of who has boarded and
+    who has left.  A pair's booked seats are those boarded before its last stop
+    less those who left by its first, so no booking is compared with a pair.  A
+    booking whose stations aren't on the run's route in that order holds its
+    seat all the way.
     """
     run = ["train_id", "starting_ts"]
+    coach = [*run, "coach_code"]
+    runs = frames.runs(db, [*run, "route_id"])
+    stops = (frames.stops(db).where("station_id IS NOT NULL AND visiting_order IS NOT NULL")
+             .groupBy("route_id", "station_id").agg(F.min("visiting_order").alias("at")))
     p = frames.passengers(db, ["pnr", "schedule_train_id", "schedule_starting_ts", "boarding_station",
                                "destination_station"], ["train_id", "coach_code"])
     legs = (p.where(F.col("train_id") == F.col("schedule_train_id"))
             .groupBy("train_id", F.col("schedule_starting_ts").alias("starting_ts"), "coach_code",
                      "boarding_station", "destination_station").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy(*run, "coach_code")
-            .agg(F.sum("n").alias("booked"),
-                 F.collect_list(F.struct("boarding_station", "destination_station", "n")).alias("legs")))
-    coaches = frames.coaches(db).select("train_id", "coach_code", "total_seats")
-    held = (frames.runs(db, [*run, "route_id"]).join(_route_stop_lists(db), "route_id")
-            .join(coaches, "train_id").join(legs, [*run, "coach_code"], "left"))
-    held = held.withColumn("order", F.map_from_entries(F.transform("stations", lambda s: F.struct(s["station_id"], s["at"]))))
-    placed = F.transform(F.coalesce("legs", F.array().cast(legs.schema["legs"].dataType)), lambda g: F.struct(
-        F.try_element_at("order", g["boarding_station"]).alias("on"),
-        F.try_element_at("order", g["destination_station"]).alias("off"), g["n"].alias("n")))
-    held = held.withColumn("placed", F.filter(placed, lambda g: g["on"] < g["off"]))
-
-    def passengers_where(test):
-        return F.aggregate(F.filter("placed", test), F.lit(0).cast("bigint"), lambda total, g: total + g["n"])
-
-    stops = F.transform("stations", lambda s: F.struct(
-        s["at"].alias("at"), s["station_id"].alias("station_id"),
-        passengers_where(lambda g: g["off"] <= s["at"]).alias("left"),
-        passengers_where(lambda g: g["on"] >= s["at"]).alias("later")))
-    pairs = (held.select(*run, "coach_code", "total_seats", F.coalesce("booked", F.lit(0)).alias("booked"), stops.alias("stops"))
-             .withColumn("a", F.explode("stops")).withColumn("b", F.explode("stops")).where("a.at < b.at"))
-    seats = F.col("booked") - F.col("a.left") - F.col("b.later")
-    return pairs.select(*run, "coach_code", F.col("a.station_id").alias("boarding_station"),
-                        F.col("b.station_id").alias("destination_station"), "total_seats",
-                        seats.alias("booked_seats"), (F.col("total_seats") - seats).alias("free_seats"))
+            .join(runs, run)
+            .join(stops.toDF("route_id", "boarding_station", "on"), ["route_id", "boarding_station"], "left")
+            .join(stops.toDF("route_id", "destination_station", "off"), ["route_id", "destination_station"], "left"))
+    # at one place people leave first (0), then the stop itself counts (1), then others board (2)
+    placed = F.col("on") < F.col("off")
+    boards = F.struct(F.when(placed, F.col("on")).alias("at"), F.lit(2).alias("turn"), F.col("n").alias("boarded"), F.lit(0).cast("bigint").alias("left"))
+    leaves = F.struct(F.col("off").alias("at"), F.lit(0).alias("turn"), F.lit(0).cast("bigint").alias("boarded"), F.col("n").alias("left"))
+    moves = legs.select(*coach, F.explode(F.when(placed, F.array(boards, leaves)).otherwise(F.array(boards))).alias("m")).select(*coach, "m.*")
+    seats = frames.coaches(db).select("train_id", "coach_code", "total_seats")
+    calls = (runs.join(stops, "route_id").join(seats, "train_id")
+             .select(*coach, "at", F.lit(1).alias("turn"), "station_id", "total_seats"))
+    along = Window.partitionBy(*coach).orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, 0)
+    calls = (calls.unionByName(moves, allowMissingColumns=True)
+             .select(*coach, "at", "turn", "station_id", "total_seats",
+                     *[F.coalesce(F.sum(c).over(along), F.lit(0)).alias(c) for c in ("boarded", "left")])
+             .where("turn = 1"))
+    earlier = F.collect_list(F.struct("at", "station_id", "left")).over(
+        Window.partitionBy(*coach).orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, -1))
+    booked = F.col("boarded") - F.col("a.left")
+    return (calls.withColumn("earlier", earlier)
+            .select(*coach, "at", "station_id", "total_seats", "boarded", F.explode("earlier").alias("a")).where("a.at < at")
+            .select(*coach, F.col("a.station_id").alias("boarding_station"), F.col("station_id").alias("destination_station"),
+                    "total_seats", booked.alias("booked_seats"), (F.col("total_seats") - booked).alias("free_seats")))
 
 
 LEG_SEAT_AVAILABILITY_SQL = """
