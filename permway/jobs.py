@@ -489,3 +489,20 @@ def build_relational_model(spark: SparkSession, path: str, target_root: str | No
     from permway.sources import relational, storage
     _, manifest = storage.write_tables(relational.split_feeds(open_tables(spark, path)), target_root or new_work_dir(spark, "relational"))
     return manifest.withColumnRenamed("rows_written", "rows")
+
+
+def shareable_bookings(spark: SparkSession, path: str, secret: str | None = None, store: str | None = None) -> DataFrame:
+    """Write bookings and accounts with tokens in place of people's names, contacts and birth dates.
+
+    Copies made with one ``secret`` fit together.  Without one, a secret that
+    nobody gets to know is drawn, so this copy fits no other.
+    """
+    import secrets
+    from permway.operators import sharing
+    from permway.session import new_work_dir
+    from permway.sources.tables import table_path
+    store = store or new_work_dir(spark, "shareable")
+    bookings, accounts_ = sharing.shareable_bookings(open_tables(spark, path), secret or secrets.token_hex(32))
+    bookings.write.mode("errorifexists").parquet(table_path(store, "tickets"))
+    accounts_.write.mode("errorifexists").parquet(table_path(store, "registered_user"))
+    return sharing.travellers(spark.read.schema(bookings.schema).parquet(table_path(store, "tickets")))

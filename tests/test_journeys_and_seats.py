@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from permway.operators import accounts, duty, graph, journeys, seating
+from permway.operators import accounts, capacity, duty, graph, journeys, seating
 from permway.sources.schemas import SCHEMAS
 from permway.sources.tables import Tables
 
@@ -89,6 +89,22 @@ def test_seats_go_to_their_first_holder_and_the_rest_in_order(spark):
     assert written["F"].passengers is None and len(written) == 6 and written["A"].passenger_count == 7
 
 
+def test_free_seats_of_legs_count_only_those_on_board(spark):
+    def booking(pnr, a, b, people, coach="S1"):
+        return {"pnr": pnr, "schedule_train_id": "T", "schedule_starting_ts": DAY, "boarding_station": a, "destination_station": b,
+                "passengers": [(str(i), "T", coach) + (None,) * 5 for i in range(people)]}
+    # C is called at twice and counts at its first stop; the last booking but one goes against the route, the last has an unknown coach
+    stops = [(s, i, None, None, None, None) for i, s in enumerate("ABCDC", 1)]
+    rows = [booking("1", "A", "B", 3), booking("2", "B", "D", 2), booking("3", "C", "D", 1), booking("4", "D", "A", 1), booking("5", "A", "D", 9, "X")]
+    db = Tables(spark, frames={
+        "tickets": feed(spark, "tickets", rows + rows[:1]), "route": feed(spark, "route", [{"route_id": "R", "stops": stops}]),
+        "train": feed(spark, "train", [{"train_id": "T", "coaches": [("S1", None, None, 5), ("S2", None, None, 4)]}]),
+        "train_schedule": feed(spark, "train_schedule", [{"train_id": "T", "starting_ts": DAY, "route_id": "R"}] * 2)})
+    got = {(r.coach_code, r.boarding_station + r.destination_station): (r.booked_seats, r.free_seats) for r in capacity.leg_seat_availability(db).collect()}
+    booked = {"AB": 4, "AC": 6, "AD": 7, "BC": 3, "BD": 4, "CD": 4}
+    assert got == {("S1", leg): (n, 5 - n) for leg, n in booked.items()} | {("S2", leg): (0, 4) for leg in booked}
+
+
 def test_double_duty_equals_a_pairwise_comparison(spark):
     rng = random.Random(2)
     runs, spans = [], []
