@@ -47,26 +47,37 @@ SELECT user_id, group_id, (count(*) OVER (PARTITION BY group_id))::BIGINT AS acc
 @F.pandas_udf(StringType())
 def plain_name(names: pd.Series) -> pd.Series:
     """Names in lower case, without white space and accents."""
-    letters = names.str.normalize("NFD").str.lower()
-    return letters.map(lambda n: n and "".join(c for c in n if not (c.isspace() or unicodedata.category(c)[0] == "M")))
+    def letters(name: str | None) -> str | None:
+        if not name or name.isascii():
+            return name and "".join(name.lower().split())
+        name = unicodedata.normalize("NFD", name).lower()
+        return "".join(c for c in name if not (c.isspace() or unicodedata.category(c)[0] == "M"))
+
+    return names.map(letters, na_action="ignore")
 
 
 def traveller_matches(db: Tables) -> DataFrame:
     """Pairs of travellers of one birth date whose plain names are equal or one letter apart.
 
-    Such names are equal once a letter is left out of one or both.  Every name
-    is listed as it is and with each letter left out, and names meet under an
-    equal remainder, so that only near ones are compared.  Output: dob,
-    name_a, name_b, letters_apart, accounts (those that booked either).
+    Cut such names at the middle of the longer one: they agree in all letters
+    before the cut or in all behind it.  Every name is listed under both
+    halves, once as the longer name and once as one that lacks a letter, and
+    names meet under an equal half.  Output: dob, name_a, name_b,
+    letters_apart, accounts (those that booked either).
     """
     booked = (db["tickets"].select("user_id", F.explode("passengers").alias("p")).select("p.name", "p.dob", "user_id")
               .where("name is not null and dob is not null").distinct())
     people = booked.select("name", "dob").distinct().withColumn("plain", plain_name("name")).where("plain <> ''")
-    rests = F.expr("transform(sequence(1, length(plain)), i -> concat(left(plain, i - 1), substring(plain, i + 1)))")
-    listed = people.select("dob", "name", "plain", F.explode(F.array_distinct(F.concat(F.array("plain"), rests))).alias("rest"))
-    a, b = (listed.select("dob", "rest", F.col("name").alias(f"name_{x}"), F.col("plain").alias(f"plain_{x}")) for x in "ab")
-    pairs = (a.join(b, ["dob", "rest"]).where(F.col("name_a") < F.col("name_b"))
-             .select("dob", "name_a", "name_b", F.levenshtein("plain_a", "plain_b").alias("letters_apart")).where("letters_apart <= 1").distinct())
+    halves = F.expr("""flatten(transform(array(length(plain), length(plain) + 1), n -> array(
+        struct(n AS longer, true AS head, left(plain, n div 2) AS half), struct(n AS longer, false AS head, right(plain, n - n div 2) AS half))))""")
+    listed = people.select("dob", "name", "plain", F.explode(halves).alias("h")).select("dob", "h.*", "name", "plain")
+    a, b = (listed.withColumnsRenamed({"name": f"name_{x}", "plain": f"plain_{x}"}) for x in "ab")
+    near = ((F.col("name_a") < F.col("name_b")) & (F.greatest(F.length("plain_a"), F.length("plain_b")) == a["longer"])
+            & (F.levenshtein("plain_a", "plain_b", 1) >= 0))
+    # never broadcast: the list has four rows for each traveller, which its estimated size leaves out
+    same_half = [a[c] == b[c] for c in ("dob", "longer", "head", "half")]
+    pairs = (a.hint("merge").join(b, [*same_half, near])
+             .select(a["dob"], "name_a", "name_b", F.levenshtein("plain_a", "plain_b").alias("letters_apart")).distinct())
     both = pairs.select("*", F.explode(F.array("name_a", "name_b")).alias("name"))
     return (both.join(booked, ["name", "dob"]).groupBy("dob", "name_a", "name_b", "letters_apart")
             .agg(F.countDistinct("user_id").alias("accounts")))

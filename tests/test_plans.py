@@ -47,3 +47,8 @@ def test_passenger_report_reads_only_its_field(spark):
     plan = _plan(jobs.passenger_age_groups(spark, data_dir("sf0.001")))
     schemas = [line.split("ReadSchema")[-1] for line in plan.splitlines() if "FileScan parquet" in line]
     assert schemas and all("dob" in s and "seat_number" not in s and "passenger_id" not in s for s in schemas)
+
+
+def test_lists_of_name_halves_are_not_broadcast(spark):
+    joins = [line for line in _plan(jobs.traveller_matches(spark, data_dir("sf0.001"))).splitlines() if "Join" in line and "levenshtein" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
