@@ -7,6 +7,8 @@ import pytest
 
 from conftest import data_dir
 from permway import jobs
+from permway.operators import changes
+from permway.sources.tables import open_tables
 
 REPORTS = [n for n, f in vars(jobs).items()
            if callable(f) and getattr(f, "__module__", "") == "permway.jobs" and not n.startswith("_")
@@ -52,3 +54,9 @@ def test_passenger_report_reads_only_its_field(spark):
 def test_lists_of_name_halves_are_not_broadcast(spark):
     joins = [line for line in _plan(jobs.traveller_matches(spark, data_dir("sf0.001"))).splitlines() if "Join" in line and "levenshtein" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_booking_checks_move_no_passenger_lists(spark):
+    db = open_tables(spark, data_dir("sf0.001"))
+    gathered = [line for line in _plan(changes.booking_decisions(db, db["tickets"], db["payment"])).splitlines() if "Aggregate(keys=" in line]
+    assert gathered and not any("passengers#" in line for line in gathered)
