@@ -7,7 +7,7 @@ import pytest
 
 from conftest import data_dir
 from permway import jobs
-from permway.operators import changes
+from permway.operators import changes, seating
 from permway.sources.tables import open_tables
 
 REPORTS = [n for n, f in vars(jobs).items()
@@ -60,3 +60,16 @@ def test_booking_checks_move_no_passenger_lists(spark):
     db = open_tables(spark, data_dir("sf0.001"))
     gathered = [line for line in _plan(changes.booking_decisions(db, db["tickets"], db["payment"])).splitlines() if "Aggregate(keys=" in line]
     assert gathered and not any("passengers#" in line for line in gathered)
+
+
+def test_reseated_bookings_are_gathered_once(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tickets = open_tables(spark, data_dir("sf0.001"))["tickets"]
+        seats = spark.createDataFrame([("P1", 1, "7")], "pnr string, position int, new_seat string")
+        plan = _plan(seating.with_new_seats(tickets, seats))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # one for the bookings, one for the seats
+    assert plan.count("Exchange hashpartitioning") == 2
