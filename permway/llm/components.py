@@ -1,4 +1,4 @@
-"""Stored intermediate tables, and connected components of a link table."""
+"""Arrow batches of bounded size, and connected components of a link table."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from permway.session import new_work_dir
+from permway.session import stored
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: int, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
@@ -22,16 +22,6 @@ def slices(batches: Iterator[pa.RecordBatch], column: int, size: int = 1 << 20)
         yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
-def stored(frame: DataFrame, label: str) -> DataFrame:
-    """The same rows read back from a new table in the shared work folder.
-
-    Later steps neither repeat the work nor depend on an executor that may be lost.
-    """
-    path = new_work_dir(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b: long); a component is named by its smallest node.
 

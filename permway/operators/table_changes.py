@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permway.operators.capacity import generate_seats
-from permway.operators.integrity import _not_null_flags, _range_flags, apply_defaults, form_flags, type_problems
+from permway.operators.integrity import _not_null_flags, _range_flags, apply_defaults, form_flags, row_digest, type_problems
 from permway.sources import rules
 from permway.sources.schemas import SCHEMAS
 from permway.sources.tables import Tables
-from permway.session import work_root
+from permway.session import stored, work_root
 
 REJECT_COLUMNS = ["table_name", "rule", "target", "row_key"]
 
@@ -71,9 +71,12 @@ def _batch_rejects(db: Mapping[str, DataFrame], table: str, rows: DataFrame) ->
     pk = rules.PRIMARY_KEYS[table]
     stored_keys = db[table].select(*pk).distinct()
     clash = rows.join(stored_keys, [rows[k].eqNullSafe(stored_keys[k]) for k in pk], "left_semi")
-    distinct_rows = rows.drop("_rid").distinct()
-    twice = distinct_rows.groupBy(*pk).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    repeated = rows.join(twice, [rows[k].eqNullSafe(twice[k]) for k in pk], "left_semi")
+    # copies of a row share its digest, which is shuffled in place of the row
+    digest = row_digest(rows.drop("_rid")).alias("digest")
+    again = [f"again{i}" for i in range(len(pk))]
+    twice = (rows.select(*[F.col(k).alias(a) for k, a in zip(pk, again)], digest).distinct()
+             .groupBy(*again).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    repeated = rows.join(twice, [F.col(k).eqNullSafe(F.col(a)) for k, a in zip(pk, again)], "left_semi")
     for part in (clash, repeated):
         found.append(part.select("_rid", F.lit("primary_key").alias("rule"),
                                  F.lit(",".join(pk)).alias("target")))
@@ -81,11 +84,11 @@ def _batch_rejects(db: Mapping[str, DataFrame], table: str, rows: DataFrame) ->
         if t != table:
             continue
         value = F.col(path)
-        stored = db[table].select(value.alias("v")).where("v IS NOT NULL").distinct()
+        known = db[table].select(value.alias("v")).where("v IS NOT NULL").distinct()
         mine = rows.select("_rid", value.alias("v")).where("v IS NOT NULL")
-        again = (rows.drop("_rid").distinct().select(value.alias("v")).where("v IS NOT NULL")
-                 .groupBy("v").count().where("count > 1").select("v"))
-        hit = mine.join(stored.unionByName(again), "v", "left_semi")
+        shared = (rows.select(value.alias("v"), digest).where("v IS NOT NULL").distinct()
+                  .groupBy("v").count().where("count > 1").select("v"))
+        hit = mine.join(known.unionByName(shared), "v", "left_semi")
         found.append(hit.select("_rid", F.lit("unique").alias("rule"), F.lit(path).alias("target")))
     for t, name, lst, child, parent, pfields in rules.FOREIGN_KEYS:
         if t != table:
@@ -119,12 +122,12 @@ def append_rows(db: Tables, batches: Mapping[str, DataFrame], as_of: str | dt.da
         if table not in batches:
             continue
         delivered = batches[table].withColumns({"_rid": F.monotonically_increasing_id(), "_problems": type_problems(table, batches[table])})
-        rows = apply_defaults(table, delivered, as_of, keep=("_rid", "_problems")).checkpoint()
+        rows = stored(apply_defaults(table, delivered, as_of, keep=("_rid", "_problems")), "incoming")
         unfit = (rows.select("_rid", F.explode("_problems").alias("p")).where("p.problem in ('unparsable', 'overflow')")
                  .select("_rid", F.lit("type").alias("rule"), F.col("p.column_name").alias("target")).distinct())
         rows = rows.drop("_problems")
         # a value that doesn't fit became NULL, so its row may break other rules too
-        bad = unfit.unionByName(_batch_rejects(current, table, rows)).checkpoint()  # child tables need not check their parents again
+        bad = stored(unfit.unionByName(_batch_rejects(current, table, rows)), "rejected")  # child tables need not check their parents again
         rejects.append(bad.join(rows, "_rid").select(F.lit(table).alias("table_name"), "rule",
                                                      "target", _key_json(table).alias("row_key")))
         accepted = rows.join(bad.select("_rid").distinct(), "_rid", "left_anti").drop("_rid")

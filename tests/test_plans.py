@@ -7,7 +7,7 @@ import pytest
 
 from conftest import data_dir
 from permway import jobs
-from permway.operators import changes, seating
+from permway.operators import changes, seating, table_changes
 from permway.sources.tables import open_tables
 
 REPORTS = [n for n, f in vars(jobs).items()
@@ -73,3 +73,26 @@ def test_reseated_bookings_are_gathered_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     # one for the bookings, one for the seats
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of the tables that a module stores on its way, by label."""
+    def watch(module) -> dict[str, list[str]]:
+        plans, store = {}, module.stored
+
+        def stored(frame, label):
+            plans.setdefault(label, []).append(_plan(frame))
+            return store(frame, label)
+
+        monkeypatch.setattr(module, "stored", stored)
+        return plans
+
+    return watch
+
+
+def test_appended_rows_are_compared_by_digest(spark, stored_plans):
+    plans, db = stored_plans(table_changes), open_tables(spark, data_dir("sf0.001"))
+    table_changes.append_rows(db.replace(tickets=db["tickets"].limit(0)), {"tickets": db["tickets"]})
+    grouped = [line for line in plans["rejected"][0].splitlines() if "Aggregate(keys=" in line]
+    assert grouped and not any("passengers#" in line for line in grouped)
