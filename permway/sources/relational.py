@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from permway.operators.capacity import generate_seats
 from permway.plans.frames import REPORT_KEY
+from permway.session import stored
 from permway.sources.schemas import FEEDS, SCHEMAS
 from permway.sources.tables import Tables, table_path
 
@@ -54,6 +55,10 @@ PARTS: dict[str, tuple[str, list[str], str | None]] = {
     "ticket_refund": ("ticket_refund", _all_but("ticket_refund"), None),
     "live_train_status": ("live_train_status", _all_but("live_train_status"), None),
 }
+#: Tables that grow with the bookings; few of their rows are copies.
+LARGE = ("registered_user", "payment", "tickets", "passenger")
+#: Most hashes of repeated rows that are sent to every task.
+MOST_COPIED = 1_000_000
 SEAT = StructType([StructField(c, StringType()) for c in ("train_id", "coach_code", "seat_number", "berth_type")])
 #: Primary keys, and references as (table, column, parent, its column).
 KEYS = {"zone": ["zone_id"], "division": ["division_id"], "station": ["station_id"], "route": ["route_id"], "route_station": ["route_id", "station_id"],
@@ -89,6 +94,22 @@ def schema_of(table: str) -> StructType:
     return StructType(fields)
 
 
+def without_copies(rows: DataFrame, most: int = MOST_COPIED) -> DataFrame:
+    """The distinct rows of a table that holds few copies.
+
+    Only rows whose hash occurs again are shuffled whole.  If more than
+    ``most`` hashes do, they are too many to send to every task, and all rows
+    are shuffled.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    again = stored(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash"), "copied")
+    if again.count() > most:
+        return rows.distinct()
+    again = F.broadcast(again)
+    copied = hashed.join(again, "_hash", "left_semi").drop("_hash").distinct()
+    return hashed.join(again, "_hash", "left_anti").drop("_hash").unionByName(copied)
+
+
 def split_feeds(db: Tables) -> dict[str, DataFrame]:
     """The 25 tables of the twelve feeds; every table holds distinct rows.
 
@@ -102,7 +123,8 @@ def split_feeds(db: Tables) -> dict[str, DataFrame]:
             is_list = isinstance(SCHEMAS[feed][nested].dataType, ArrayType)
             rows = rows.select(*columns, (F.explode(nested) if is_list else F.col(nested)).alias("_part")).where("_part is not null")
             rows = rows.select(*columns, F.col("_part").alias("staff_id") if nested == "crew" else F.col("_part.*"))
-        tables[name] = rows.select(*schema_of(name).names).distinct()
+        rows = rows.select(*schema_of(name).names)
+        tables[name] = without_copies(rows) if name in LARGE else rows.distinct()
     tables["maintenance_shed"] = tables["maintenance_shed"].where("shed_id is not null")
     told = ["reported_time", "delay_minutes", "status", "delay_reason"]
     current = db["live_train_status"].groupBy(*REPORT_KEY).agg(F.max(F.struct(*told)).alias("c"))
@@ -122,12 +144,11 @@ def _with_parent(rows: DataFrame, parent: DataFrame, key: str, take: list[str])
 def _with_children(rows: DataFrame, children: DataFrame, key: str, name: str, order: str | None = None) -> DataFrame:
     """Add the children of each row as a list of their other columns; an empty one if there are none."""
     fields = [c for c in children.columns if c != key]
-    child = F.struct(*fields) if len(fields) > 1 else F.col(fields[0])
     if order:
-        ordered = F.array_sort(F.collect_list(F.struct(F.col(order).alias("_at"), child.alias("_child"))))
-        listed = F.transform(ordered, lambda c: c["_child"])
+        ordered = F.array_sort(F.collect_list(F.struct(order, *[c for c in fields if c != order])))
+        listed = F.transform(ordered, lambda c: F.struct(*[c[f].alias(f) for f in fields]))
     else:
-        listed = F.collect_list(child)
+        listed = F.collect_list(F.struct(*fields) if len(fields) > 1 else F.col(fields[0]))
     lists = children.groupBy(key).agg(listed.alias(name))
     return rows.join(lists, key, "left").withColumn(name, F.coalesce(name, F.array().cast(lists.schema[name].dataType)))
 
@@ -181,7 +202,7 @@ def _digests(rows: DataFrame, side: str) -> DataFrame:
         if isinstance(f.dataType, ArrayType):
             column = F.array_sort(F.array_distinct(F.filter(F.coalesce(column, F.array().cast(f.dataType)), lambda x: x.isNotNull())))
         plain.append(column.alias(f.name))
-    return rows.select(F.md5(F.to_json(F.struct(*plain))).alias("row"), *[F.lit(side == s).cast("int").alias(s) for s in ("given", "made")])
+    return rows.select(F.unhex(F.md5(F.to_json(F.struct(*plain)))).alias("row"), *[F.lit(side == s).cast("int").alias(s) for s in ("given", "made")])
 
 
 def feed_differences(given: Mapping[str, DataFrame], made: Mapping[str, DataFrame]) -> DataFrame:

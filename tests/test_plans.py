@@ -8,6 +8,7 @@ import pytest
 from conftest import data_dir
 from permway import jobs
 from permway.operators import changes, seating, table_changes
+from permway.sources import relational
 from permway.sources.tables import open_tables
 
 REPORTS = [n for n, f in vars(jobs).items()
@@ -96,3 +97,13 @@ def test_appended_rows_are_compared_by_digest(spark, stored_plans):
     table_changes.append_rows(db.replace(tickets=db["tickets"].limit(0)), {"tickets": db["tickets"]})
     grouped = [line for line in plans["rejected"][0].splitlines() if "Aggregate(keys=" in line]
     assert grouped and not any("passengers#" in line for line in grouped)
+
+
+def test_only_copied_rows_are_shuffled_whole(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (None, "b"), (None, "b"), (3, "c")], "k int, v string")
+    few, many = relational.without_copies(rows), relational.without_copies(rows, most=1)
+    assert _plan(few).count("BroadcastHashJoin") == 2 and "Join" not in _plan(many)
+    want = {(1, "a"), (2, None), (None, "b"), (3, "c")}
+    for got in (few, many):
+        found = [tuple(r) for r in got.collect()]
+        assert len(found) == 4 and set(found) == want
