@@ -7,7 +7,7 @@ import pytest
 
 from conftest import data_dir
 from permway import jobs
-from permway.operators import changes, seating, table_changes
+from permway.operators import changes, journeys, seating, table_changes
 from permway.sources import relational
 from permway.sources.tables import open_tables
 
@@ -107,3 +107,10 @@ def test_only_copied_rows_are_shuffled_whole(spark):
     for got in (few, many):
         found = [tuple(r) for r in got.collect()]
         assert len(found) == 4 and set(found) == want
+
+
+def test_a_round_of_journeys_shuffles_once(spark, stored_plans):
+    plans = stored_plans(journeys)
+    journeys.fastest_journeys(open_tables(spark, data_dir("sf0.001")), "2026-04-10 08:00:00")
+    assert len(plans["arrivals"]) > 2
+    assert all(plan.count("Exchange hashpartitioning") == 1 for plan in plans["arrivals"])
