@@ -7,7 +7,7 @@ import pytest
 
 from conftest import data_dir
 from permway import jobs
-from permway.operators import changes, journeys, seating, table_changes
+from permway.operators import changes, integrity, journeys, seating, table_changes
 from permway.sources import relational
 from permway.sources.tables import open_tables
 
@@ -114,3 +114,9 @@ def test_a_round_of_journeys_shuffles_once(spark, stored_plans):
     journeys.fastest_journeys(open_tables(spark, data_dir("sf0.001")), "2026-04-10 08:00:00")
     assert len(plans["arrivals"]) > 2
     assert all(plan.count("Exchange hashpartitioning") == 1 for plan in plans["arrivals"])
+
+
+def test_rows_are_digested_once_for_all_rules(spark, stored_plans):
+    plans = stored_plans(integrity)
+    rows = integrity.violating_rows(open_tables(spark, data_dir("sf0.001")))
+    assert "sha2(" not in _plan(rows) and all(plan.count("sha2(") == 1 for plan in plans["digested"])
