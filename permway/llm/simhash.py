@@ -14,25 +14,29 @@ ways, and each has its keys:
   of two such fingerprints one lists codewords for the first segment and only
   the nearest for the second, and the other does the reverse.
 
-Fingerprints sharing a key are joined and their bits compared, which loses no
-link.  Keys carry 30 to 36 bits, so chance matches stay rare.
+Fingerprints sharing a key meet in one task and their bits are compared, which
+loses no link.  Keys carry 30 to 36 bits, so chance matches stay rare.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from permway.llm.components import components, stored
 
 SEED = 42
 MAX_BITS = 4
+#: Most fingerprints of a key that are compared side by side.
+GATHERED = 1_000
 #: Generator polynomial of the binary Golay code.
 _GOLAY = 0b101011100011
 
@@ -114,33 +118,82 @@ def golay_keys(prints: np.ndarray) -> np.ndarray:
     return np.concatenate(keys, axis=1)
 
 
-def near_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """(fp, group) for all fingerprints (column ``fp``, distinct) that others are at most ``max_bits`` bits away from.
+def _merged(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Labels after linking the nodes ``a`` to ``b``; a node's label is the smallest node of its group."""
+    while (apart := labels[a] != labels[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(labels, np.maximum(labels[a], labels[b]), np.minimum(labels[a], labels[b]))
+        while ((further := labels[labels]) != labels).any():
+            labels = further
+    return labels
 
-    Under every key, fingerprints are compared with the smallest and the
-    largest only, and each keeps one link to either kind, so that a group
-    gives links in proportion to its size; what links is merged.  Then the
-    fingerprints that share a key but are still in different groups are
-    compared with each other, so that no link is lost.
+
+def _compared(gathered: int):
+    """A function over rows (key, fp) sorted by key: links (a, b) that join what is near under a key.
+
+    A batch gives each fingerprint one link at most, however many are near it.
+    Fingerprints of a key with more than ``gathered`` come with a null ``b``.
+    """
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty((2, 0), dtype=np.int64)
+        for batch in chain(batches, [None]):
+            rows = held if batch is None else np.concatenate([held, [c.to_numpy() for c in batch.columns]], axis=1)
+            if not rows.shape[1]:
+                continue
+            starts = np.flatnonzero(np.diff(rows[0], prepend=rows[0, 0] - 1))
+            sizes = np.diff(starts, append=rows.shape[1])
+            crowded = rows[1, np.repeat(sizes > gathered, sizes)]
+            if batch is not None:  # the last key may go on; of a crowded one enough stays to tell
+                held = rows[:, starts[-1]:][:, :gathered + 1]
+                rows, starts, sizes = rows[:, :starts[-1]], starts[:-1], sizes[:-1]
+            shared = np.repeat((sizes > 1) & (sizes <= gathered), sizes)
+            after = (np.repeat(starts + sizes, sizes) - np.arange(rows.shape[1]))[shared]  # rows left under the key, itself included
+            prints, nodes = np.unique(rows[1, shared], return_inverse=True)
+            labels, at, step = np.arange(len(prints)), np.arange(len(nodes)), 1
+            while len(at := at[after[at] > step]):
+                a, b = nodes[at], nodes[at + step]
+                near = np.bitwise_count((prints[a] ^ prints[b]).view(np.uint64)) <= MAX_BITS
+                labels, step = _merged(labels, a[near], b[near]), step + 1
+            linked = np.flatnonzero(labels != np.arange(len(labels)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([prints[linked], crowded])),
+                                              pa.concat_arrays([pa.array(prints[labels[linked]]), pa.nulls(len(crowded), pa.int64())])], names=["a", "b"])
+
+    return links
+
+
+def _midpoints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(fp, mid) for all words at most half of ``MAX_BITS`` bits away from each fingerprint."""
+    flips = np.array([sum(1 << b for b in bits) for n in range(MAX_BITS // 2 + 1) for bits in combinations(range(64), n)], dtype=np.uint64).view(np.int64)
+    for batch in batches:
+        prints = batch.column(0).to_numpy()
+        for part in np.split(prints, range(100, len(prints), 100)):
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(part, len(flips))), pa.array((part[:, None] ^ flips).ravel())], names=["fp", "mid"])
+
+
+def near_groups(prints: DataFrame, gathered: int = GATHERED) -> DataFrame:
+    """(fp, group) for all fingerprints (column ``fp``, distinct) that others are at most ``MAX_BITS`` bits away from.
+
+    Fingerprints that share a key are compared side by side, which gives links
+    in proportion to their number, not to that of near pairs.  Those of a key
+    with more than ``gathered`` are not compared: two words are within four
+    bits if and only if some word is within two bits of both, so they meet
+    under these words, of which each has 2,081.
     """
     @F.pandas_udf("array<long>")
     def keys(fp: pd.Series) -> pd.Series:
         return pd.Series(list(golay_keys(fp.to_numpy(dtype=np.int64))))
 
-    # dealt once by key, for the aggregate and the join alike: most keys occur once
-    keyed = prints.select("fp", F.explode(F.array_distinct(keys("fp"))).alias("key")).repartition("key")
-    ends = keyed.groupBy("key").agg(F.min("fp").alias("least"), F.max("fp").alias("most")).where("least < most")
-    shared = stored(keyed.join(ends, "key"), "shared-keys")
-    near = lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_bits
-    linked = shared.groupBy("fp").agg(*[pick(F.when((F.col(c) != F.col("fp")) & near(F.col(c), F.col("fp")), F.col(c))).alias(c) for pick, c in ((F.min, "least"), (F.max, "most"))])
-    links = stored(linked.select(F.col("fp").alias("a"), F.explode(F.array("least", "most")).alias("b")).where("b is not null"), "near-links")
-    merged = components(links).withColumnRenamed("node", "fp")
-    placed = shared.select("fp", "key").join(merged, "fp", "left").select("fp", "key", F.coalesce("component", "fp").alias("group"))
-    apart = placed.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("key")
-    left = stored(placed.join(apart, "key"), "groups-apart")
-    a, b = (left.select("key", F.col("fp").alias(x), F.col("group").alias(f"group_{x}")) for x in "ab")
-    missed = a.join(b, (a["key"] == b["key"]) & (a["group_a"] < b["group_b"]) & near(a["a"], b["b"])).select("a", "b").distinct()
-    return components(links.union(missed)).toDF("fp", "group")
+    keyed = prints.select(F.explode(F.array_distinct(keys("fp"))).alias("key"), "fp")
+    found = stored(keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_compared(gathered), "a long, b long"), "near-links")
+    crowded = found.where("b is null").select(F.col("a").alias("fp")).distinct()
+    met = crowded.mapInArrow(_midpoints, "fp long, mid long").select(F.col("fp").alias("a"), F.min("fp").over(Window.partitionBy("mid")).alias("b"))
+    links = stored(found.where("b is not null").union(met.where("a != b")).distinct(), "all-links")
+    # one link of each fingerprint merges most of them; of the others only those between different groups count
+    first = links.groupBy("a").agg(F.min("b").alias("b"))
+    merged = components(first)
+    a, b = (merged.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in "ab")
+    others = links.join(a, "a").join(b, "b", "left").select("group_a", F.coalesce("group_b", "b").alias("group_b")).where("group_a != group_b").distinct()
+    return components(first.union(others)).toDF("fp", "group")
 
 
 def near_duplicates(docs: DataFrame, size: int = 4) -> DataFrame:

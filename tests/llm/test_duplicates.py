@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from permway.llm import simhash
@@ -58,6 +59,26 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert got == plain_groups(prints)
 
 
+def test_a_crowd_under_one_key_is_grouped_without_comparing_it(spark):
+    rng = random.Random(8)
+    # all share the upper 46 bits, so that every one of them meets every other under the same keys
+    top = rng.getrandbits(45) << 18
+    prints = {top | rng.getrandbits(18) for _ in range(200)}
+    frame = spark.createDataFrame([(p,) for p in prints], "fp long")
+    for gathered in (20, 1_000):
+        assert dict(map(tuple, simhash.near_groups(frame, gathered).collect())) == plain_groups(prints)
+
+
+def test_links_under_a_key_follow_its_fingerprints_not_their_pairs():
+    # one key over several batches, all near each other; then a key with too many to compare
+    near = np.array([1 << i for i in range(60)])
+    rows = [(7, p) for p in near.tolist()] + [(8, p) for p in range(1000, 1300)] + [(9, 5), (9, 4)]
+    batches = [pa.RecordBatch.from_pydict({"key": [k for k, _ in part], "fp": [p for _, p in part]}) for part in (rows[i:i + 50] for i in range(0, len(rows), 50))]
+    links = [tuple(r.values()) for b in simhash._compared(100)(iter(batches)) for r in b.to_pylist()]
+    assert sorted(x for x in links if x[1] is not None) == sorted([(5, 4), *((p, 1) for p in near.tolist()[1:])])
+    assert {a for a, b in links if b is None} == set(range(1000, 1300))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([*((i, i + 1) for i in range(50)), (70, 60), (5, 5), (None, 3)], "a long, b long")
     got = dict(map(tuple, components(links).collect()))
